@@ -105,13 +105,13 @@ def session_counts(
     ``gap_ms`` after the previous one (exactly ``gap_ms`` stays in).
 
     Uses Spark's session windows, which merge sessions inside each map task
-    before the shuffle; a session window of gap+1 ms makes a distance of
-    exactly ``gap_ms`` overlap and merge.
+    before the shuffle. Spark merges windows that touch, so a click exactly
+    ``gap_ms`` after the previous one joins its session.
     """
     ts = F.timestamp_millis(F.col(time_col))
     return (
         df.where(F.col(key).isNotNull())
-        .groupBy(key, F.session_window(ts, f"{gap_ms + 1} milliseconds").alias("_s"))
+        .groupBy(key, F.session_window(ts, f"{gap_ms} milliseconds").alias("_s"))
         .agg(
             F.min(time_col).alias("session_start"),
             F.max(time_col).alias("session_end"),
