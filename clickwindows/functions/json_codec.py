@@ -21,7 +21,7 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",
 }
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _WRITE_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -62,11 +62,11 @@ def text_value(v: Column) -> Column:
 
 def integer_value(v: Column) -> Column:
     """An integer field that must be a JSON integer; null otherwise."""
-    return F.when(json_type(v).isin(*_INTEGER_TYPES), v.try_cast("bigint"))
+    return F.when(json_type(v).isin(*INTEGER_TYPES), v.try_cast("bigint"))
 
 
 def is_integer(v: Column) -> Column:
-    return v.isNotNull() & json_type(v).isin(*_INTEGER_TYPES) & v.try_cast("bigint").isNotNull()
+    return v.isNotNull() & json_type(v).isin(*INTEGER_TYPES) & v.try_cast("bigint").isNotNull()
 
 
 def lenient_epoch_ms(v: Column) -> Column:
@@ -81,7 +81,7 @@ def lenient_epoch_ms(v: Column) -> Column:
     as_text = v.cast("string")
     return (
         F.when(v.isNull() | (t == "VOID"), F.lit(0).cast("bigint"))
-        .when(t.isin(*_INTEGER_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE"), v.try_cast("bigint"))
+        .when(t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE"), v.try_cast("bigint"))
         .when((t == "STRING") & as_text.rlike(r"^-?[0-9]+$"), as_text.try_cast("bigint"))
     )
 
@@ -92,8 +92,9 @@ def object_keys(text: Column) -> Column:
 
 
 def only_known_keys(keys: Column, known: tuple[str, ...] = CLICK_FIELDS) -> Column:
+    """True when every key is one of ``known`` (a code-generated set difference)."""
     allowed = F.array(*[F.lit(k) for k in known])
-    return F.forall(keys, lambda k: F.array_contains(allowed, k))
+    return F.size(F.array_except(keys, allowed)) == 0
 
 
 def to_json_object(*cols: Column | str) -> Column:

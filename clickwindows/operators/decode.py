@@ -50,9 +50,13 @@ def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: b
     error naming its partition and offset, before anything is written.
     """
     text = F.col("value").cast("string")
-    parsed = J.parse_object(text, CLICK_FIELDS)
     extra = [c for c in records.columns if c not in RECORD_COLUMNS]
-    df = records.select(
+    # Three stacked projections: parse once, read each field's JSON type and
+    # text once, then derive the error and the typed fields from those
+    # columns. The optimizer keeps the stages apart because the parse and
+    # the type reads are referenced many times, so no record is parsed twice
+    # even when a filter on ``error`` is pushed down.
+    parsed = records.select(
         *extra,
         "topic",
         "partition",
@@ -60,32 +64,63 @@ def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: b
         F.unix_millis("timestamp").alias("record_ms"),
         F.col("key").cast("string").alias("key"),
         F.col("value").isNull().alias("_null"),
-        (F.is_valid_utf8(text) & J.is_object(parsed)).alias("_object"),
-        parsed.alias("_p"),
+        F.is_valid_utf8(text).alias("_utf8"),
+        J.parse_object(text, CLICK_FIELDS).alias("_p"),
         J.object_keys(text).alias("_keys"),
     )
     p = F.col("_p")
-    ts = J.lenient_epoch_ms(p["timestamp"])
-    scalars = J.is_scalar_or_absent(p["seller_id"]) & J.is_scalar_or_absent(p["ad_id"]) & J.is_scalar_or_absent(
-        p["page_url"]
+    typed = parsed.select(
+        *extra,
+        "topic",
+        "partition",
+        "offset",
+        "record_ms",
+        "key",
+        "_null",
+        "_keys",
+        (F.col("_utf8") & J.is_object(p)).alias("_object"),
+        *[J.json_type(p[f]).alias(f"_t_{f}") for f in CLICK_FIELDS],
+        *[p[f].cast("string").alias(f"_s_{f}") for f in CLICK_FIELDS],
+        p["timestamp"].try_cast("bigint").alias("_n_timestamp"),
+    )
+
+    def t(f):
+        return F.col(f"_t_{f}")
+
+    def nested(f):
+        return t(f).startswith("OBJECT") | t(f).startswith("ARRAY")
+
+    def text_of(f):
+        return F.when(t(f) == "VOID", F.lit(None)).otherwise(F.col(f"_s_{f}"))
+
+    tt = t("timestamp")
+    ts = (
+        F.when(tt.isNull() | (tt == "VOID"), F.lit(0).cast("bigint"))
+        .when(tt.isin(*J.INTEGER_TYPES) | tt.startswith("DECIMAL") | (tt == "DOUBLE"), F.col("_n_timestamp"))
+        .when((tt == "STRING") & F.col("_s_timestamp").rlike(r"^-?[0-9]+$"), F.col("_s_timestamp").try_cast("bigint"))
     )
     error = (
         F.when(F.col("_null"), F.lit(ERR_NULL_VALUE))
-        .when(~F.col("_object") | ~scalars | ts.isNull(), F.lit(ERR_BAD_JSON))
+        .when(
+            ~F.col("_object") | nested("seller_id") | nested("ad_id") | nested("page_url") | ts.isNull(),
+            F.lit(ERR_BAD_JSON),
+        )
         .when(~J.only_known_keys(F.col("_keys")), F.lit(ERR_UNKNOWN_FIELD))
         .when(F.col("record_ms") < 0, F.lit(ERR_BAD_TIME))
     )
-    ok = error.isNull()
-    out = df.select(
+    with_error = typed.withColumn("error", error).withColumn("_ts", ts)
+    ok = F.col("error").isNull()
+    out = with_error.select(
         "topic",
         "partition",
         "offset",
         "record_ms",
         "key",
-        *[F.when(ok, J.text_value(p[f])).alias(f) for f in ("seller_id", "ad_id")],
-        F.when(ok, ts).alias("timestamp"),
-        F.when(ok, J.text_value(p["page_url"])).alias("page_url"),
-        error.alias("error"),
+        F.when(ok, text_of("seller_id")).alias("seller_id"),
+        F.when(ok, text_of("ad_id")).alias("ad_id"),
+        F.when(ok, F.col("_ts")).alias("timestamp"),
+        F.when(ok, text_of("page_url")).alias("page_url"),
+        "error",
         *extra,
         *([F.col("_keys").alias("keys")] if keep_keys else []),
     )

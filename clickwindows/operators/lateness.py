@@ -15,7 +15,7 @@ block), carries the clicks; every task sorts at most one block per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwindows.operators.windows import assign_windows
@@ -31,6 +31,7 @@ def with_stream_time(
     block_size: int = DEFAULT_BLOCK,
     initial: DataFrame | None = None,
     drop_copies: bool = True,
+    where: Column | None = None,
 ) -> DataFrame:
     """Add ``stream_time``: the running maximum of ``time_col`` per topic
     partition in offset order, the row itself included.
@@ -39,14 +40,25 @@ def with_stream_time(
     earlier input, as a micro-batch does; it holds one row per topic
     partition. With ``drop_copies`` repeated rows of one record (same topic,
     partition and offset) are kept once, using the same sort.
+
+    ``where`` selects the rows that take part (the others neither move the
+    stream time nor appear in the result). It is applied after the sort, so
+    the optimizer cannot push it down to the scan and evaluate the expressions
+    it depends on (such as the JSON decoding) a second time.
     """
     block = F.floor(F.col("offset") / F.lit(block_size)).cast("bigint")
-    c = clicks.withColumn("_block", block).repartition(*PARTITION, "_block")
+    taking_part = F.lit(True) if where is None else where
+    c = (
+        clicks.withColumn("_block", block)
+        .withColumn("_in", taking_part)
+        .repartition(*PARTITION, "_block")
+    )
+    t = F.when(F.col("_in"), F.col(time_col))
 
     before = Window.partitionBy(*PARTITION).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         c.groupBy(*PARTITION, "_block")
-        .agg(F.max(time_col).alias("_bmax"))
+        .agg(F.max(t).alias("_bmax"))
         .select(*PARTITION, "_block", F.max("_bmax").over(before).alias("_before"))
     )
     if initial is not None:
@@ -56,34 +68,43 @@ def with_stream_time(
 
     order = Window.partitionBy(*PARTITION, "_block").orderBy("offset")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = c.withColumn("_run", F.max(time_col).over(running))
+    out = c.withColumn("_run", F.max(t).over(running))
+    keep = F.col("_in")
     if drop_copies:
         prev = F.lag("offset").over(order)
-        out = out.withColumn("_copy", F.coalesce(prev == F.col("offset"), F.lit(False))).where(~F.col("_copy"))
+        out = out.withColumn("_copy", F.coalesce(prev == F.col("offset"), F.lit(False)))
+        keep = keep & ~F.col("_copy")
     return (
-        out.join(blocks, [*PARTITION, "_block"], "left")
+        out.where(keep)
+        .join(blocks, [*PARTITION, "_block"], "left")
         .withColumn("stream_time", F.greatest("_run", "_before"))
-        .drop("_block", "_run", "_before", "_copy")
+        .drop("_block", "_run", "_before", "_copy", "_in")
     )
 
 
 def mark_late(
-    candidates: DataFrame,
+    decoded: DataFrame,
     grace_ms: int = NO_GRACE_MS,
     size_ms: int = WINDOW_MS,
     initial: DataFrame | None = None,
 ) -> DataFrame:
-    """Add window bounds, ``stream_time`` and ``late`` to candidate clicks.
+    """Add window bounds, ``stream_time`` and ``late`` to the candidates
+    among decoded clicks.
 
-    Candidates are the clicks the count considers (valid, non-null seller);
-    copies of a record are kept once.
+    Candidates are the clicks the count considers: no decode error and a
+    non-null seller. Other rows are dropped; copies of a record are kept once.
     """
-    timed = with_stream_time(candidates, initial=initial)
+    timed = with_stream_time(decoded, initial=initial, where=is_candidate())
     windowed = assign_windows(timed, size_ms)
     late = (F.col("window_end") + F.lit(grace_ms)) <= F.col("stream_time")
     return windowed.withColumn("late", late)
 
 
+def is_candidate() -> Column:
+    """A decoded click the count considers: valid, with a seller."""
+    return F.col("error").isNull() & F.col("seller_id").isNotNull()
+
+
 def counted(marked: DataFrame) -> DataFrame:
     return marked.where(~F.col("late"))
 

@@ -67,14 +67,10 @@ def clicks(spark: SparkSession, folder: str) -> DataFrame:
     return valid_clicks(land_clicks(click_records(spark, folder)))
 
 
-def candidates(records: DataFrame) -> DataFrame:
-    """Clicks the count considers: valid with a seller. Copies of a record
-    are still present; the lateness pass keeps each record once."""
-    return valid_clicks(decode_clicks(records)).where(F.col("seller_id").isNotNull())
-
-
 def marked_clicks(spark: SparkSession, folder: str, grace_ms: int = 0) -> DataFrame:
-    return L.mark_late(candidates(click_records(spark, folder)), grace_ms=grace_ms)
+    """Candidate clicks with window, stream time and lateness; copies of a
+    record appear once."""
+    return L.mark_late(decode_clicks(click_records(spark, folder)), grace_ms=grace_ms)
 
 
 # ---------------------------------------------------------------- ingestion
@@ -456,7 +452,7 @@ def replay_from_time_counts(spark: SparkSession, folder: str, t_ms: int = REPLAY
     records = click_records(spark, folder)
     starts = O.offsets_for_time(records, t_ms)
     replayed = O.records_from(records, starts)
-    marked = L.mark_late(candidates(replayed))
+    marked = L.mark_late(decode_clicks(replayed))
     return L.windowed_counts(L.counted(marked)).select(*SELLER_WINDOW)
 
 
@@ -475,7 +471,7 @@ def click_count_backfill(spark: SparkSession, folder: str, out_dir: str | None =
         land_clicks(records).where(F.col("error").isNotNull()).select("topic", "partition", "offset", "error"),
         f"{out}/quarantine",
     )
-    counts = L.windowed_counts(L.counted(L.mark_late(candidates(records))))
+    counts = L.windowed_counts(L.counted(L.mark_late(decode_clicks(records))))
     write_records(as_records(format_counts(counts), "key", "value", COUNT_TOPIC), f"{out}/counts")
     return spark.read.parquet(f"{out}/counts").select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")

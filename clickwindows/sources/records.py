@@ -90,7 +90,20 @@ def read_records(
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(_stream_glob(spark, source)).select(*RECORD_COLUMNS)
-    return spark.read.schema(RECORD).parquet(source).select(*RECORD_COLUMNS)
+    return spread(spark.read.schema(RECORD).parquet(source).select(*RECORD_COLUMNS))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Decoding is CPU-bound per record; a small or unsplittable input (one
+    Parquet row group, one compressed file) would run in one task. Large
+    inputs already split into many tasks and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ from clickwindows.operators import lateness as L
 from clickwindows.operators.decode import decode_clicks
 from clickwindows.operators.formatting import audit_line
 from clickwindows.schemas import COUNT_TOPIC, NO_GRACE_MS, WINDOW_MS
-from clickwindows.sources.records import KafkaTopic, read_records
+from clickwindows.sources.records import KafkaTopic, read_records, spread
 from clickwindows.sources.sinks import write_batch
 from clickwindows.streaming import storage
 
@@ -113,7 +113,7 @@ class CountJob:
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         run = storage.run_id(spark, self.checkpoint)
-        decoded = decode_clicks(records).persist()
+        decoded = decode_clicks(spread(records)).persist()
         try:
             self._process(spark, decoded, batch_id, run)
         finally:
@@ -130,7 +130,7 @@ class CountJob:
 
         # The clock has one row per topic partition: a bounded broadcast.
         fresh = (
-            decoded.where(F.col("error").isNull() & F.col("seller_id").isNotNull())
+            decoded.where(L.is_candidate())
             .join(F.broadcast(clock.select(*PART, "high_offset")), PART, "left")
             .where(F.col("high_offset").isNull() | (F.col("offset") > F.col("high_offset")))
             .drop("high_offset")

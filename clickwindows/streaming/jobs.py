@@ -79,10 +79,10 @@ def watermark_counts(clicks: DataFrame, delay: str = "0 seconds", size_ms: int =
     dropped within the watermark.
     """
     timed = (
-        clicks.where(F.col("error").isNull() & F.col("seller_id").isNotNull())
-        .withColumn("event_time", F.timestamp_millis("record_ms"))
+        clicks.withColumn("event_time", F.timestamp_millis("record_ms"))
         .withWatermark("event_time", delay)
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+        .where(F.col("error").isNull() & F.col("seller_id").isNotNull())
     )
     w = F.window("event_time", f"{size_ms} milliseconds")
     return (
