@@ -31,7 +31,7 @@ from clickwindows.schemas import (
     ERR_UNKNOWN_FIELD,
     RECORD_COLUMNS,
 )
-from clickwindows.sources.records import distinct_records
+from clickwindows.sources.records import distinct_records, spread
 
 
 def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: bool = False) -> DataFrame:
@@ -56,7 +56,7 @@ def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: b
     # columns. The optimizer keeps the stages apart because the parse and
     # the type reads are referenced many times, so no record is parsed twice
     # even when a filter on ``error`` is pushed down.
-    parsed = records.select(
+    parsed = spread(records).select(
         *extra,
         "topic",
         "partition",

@@ -8,9 +8,12 @@ close a window for another.
 
 A running maximum per topic partition would sort a whole partition in one
 task. Instead offsets are cut into blocks: the maximum per block is a small
-table whose prefix maximum gives each block the stream time before it, and
-each block finishes its own running maximum. One shuffle, on (partition,
-block), carries the clicks; every task sorts at most one block per key.
+table (a map-side partial maximum) whose prefix maximum gives each block the
+stream time before it, and each block finishes its own running maximum. One
+shuffle, on (partition, block), carries the clicks; every task sorts at most
+one block per key. The input is read twice (once for the block table), so
+callers pass a cheap input: a checkpointed decode in batch, a persisted
+micro-batch in a stream.
 """
 
 from __future__ import annotations
@@ -48,16 +51,13 @@ def with_stream_time(
     """
     block = F.floor(F.col("offset") / F.lit(block_size)).cast("bigint")
     taking_part = F.lit(True) if where is None else where
-    c = (
-        clicks.withColumn("_block", block)
-        .withColumn("_in", taking_part)
-        .repartition(*PARTITION, "_block")
-    )
+    rows = clicks.withColumn("_block", block).withColumn("_in", taking_part)
     t = F.when(F.col("_in"), F.col(time_col))
 
+    # The block table: one row per block, from a map-side partial maximum.
     before = Window.partitionBy(*PARTITION).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
-        c.groupBy(*PARTITION, "_block")
+        rows.groupBy(*PARTITION, "_block")
         .agg(F.max(t).alias("_bmax"))
         .select(*PARTITION, "_block", F.max("_bmax").over(before).alias("_before"))
     )
@@ -68,17 +68,22 @@ def with_stream_time(
 
     order = Window.partitionBy(*PARTITION, "_block").orderBy("offset")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = c.withColumn("_run", F.max(t).over(running))
+    out = rows.withColumn("_run", F.max(t).over(running))
     keep = F.col("_in")
     if drop_copies:
         prev = F.lag("offset").over(order)
         out = out.withColumn("_copy", F.coalesce(prev == F.col("offset"), F.lit(False)))
         keep = keep & ~F.col("_copy")
+    # Null-safe keys: no not-null filters are inferred and pushed into the
+    # input a second time.
+    keys = (*PARTITION, "_block")
+    b = blocks.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_before")
+    on = [out[k].eqNullSafe(b[f"_b_{k}"]) for k in keys]
     return (
         out.where(keep)
-        .join(blocks, [*PARTITION, "_block"], "left")
+        .join(b, on, "left")
         .withColumn("stream_time", F.greatest("_run", "_before"))
-        .drop("_block", "_run", "_before", "_copy", "_in")
+        .drop("_block", "_run", "_before", "_copy", "_in", *[f"_b_{k}" for k in keys])
     )
 
 

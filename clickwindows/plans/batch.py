@@ -35,7 +35,7 @@ from clickwindows.operators.windows import (
     sliding_counts,
 )
 from clickwindows.schemas import CLICK_TOPIC, COUNT_GROUP, COUNT_TOPIC
-from clickwindows.session import new_work_dir
+from clickwindows.session import checkpoint_root, new_work_dir
 from clickwindows.sources.records import distinct_records, read_records, table_path
 from clickwindows.sources.sinks import as_records, write_records, write_table
 
@@ -67,10 +67,24 @@ def clicks(spark: SparkSession, folder: str) -> DataFrame:
     return valid_clicks(land_clicks(click_records(spark, folder)))
 
 
+LATENESS_COLUMNS = ["topic", "partition", "offset", "record_ms", "seller_id", "error"]
+
+
+def decoded_for_lateness(records: DataFrame) -> DataFrame:
+    """The decoded columns the lateness rule needs, checkpointed.
+
+    The rule reads its input twice (the block table and the clicks); cutting
+    the lineage here parses each record once. The checkpoint lands in the
+    session's checkpoint folder and survives the loss of executors.
+    """
+    checkpoint_root(records.sparkSession)
+    return decode_clicks(records).select(*LATENESS_COLUMNS).checkpoint(eager=True)
+
+
 def marked_clicks(spark: SparkSession, folder: str, grace_ms: int = 0) -> DataFrame:
     """Candidate clicks with window, stream time and lateness; copies of a
     record appear once."""
-    return L.mark_late(decode_clicks(click_records(spark, folder)), grace_ms=grace_ms)
+    return L.mark_late(decoded_for_lateness(click_records(spark, folder)), grace_ms=grace_ms)
 
 
 # ---------------------------------------------------------------- ingestion
@@ -452,7 +466,7 @@ def replay_from_time_counts(spark: SparkSession, folder: str, t_ms: int = REPLAY
     records = click_records(spark, folder)
     starts = O.offsets_for_time(records, t_ms)
     replayed = O.records_from(records, starts)
-    marked = L.mark_late(decode_clicks(replayed))
+    marked = L.mark_late(decoded_for_lateness(replayed))
     return L.windowed_counts(L.counted(marked)).select(*SELLER_WINDOW)
 
 
@@ -471,7 +485,7 @@ def click_count_backfill(spark: SparkSession, folder: str, out_dir: str | None =
         land_clicks(records).where(F.col("error").isNotNull()).select("topic", "partition", "offset", "error"),
         f"{out}/quarantine",
     )
-    counts = L.windowed_counts(L.counted(L.mark_late(decode_clicks(records))))
+    counts = L.windowed_counts(L.counted(L.mark_late(decoded_for_lateness(records))))
     write_records(as_records(format_counts(counts), "key", "value", COUNT_TOPIC), f"{out}/counts")
     return spark.read.parquet(f"{out}/counts").select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")

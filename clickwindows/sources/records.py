@@ -90,7 +90,7 @@ def read_records(
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(_stream_glob(spark, source)).select(*RECORD_COLUMNS)
-    return spread(spark.read.schema(RECORD).parquet(source).select(*RECORD_COLUMNS))
+    return spark.read.schema(RECORD).parquet(source).select(*RECORD_COLUMNS)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -100,6 +100,8 @@ def spread(df: DataFrame) -> DataFrame:
     Parquet row group, one compressed file) would run in one task. Large
     inputs already split into many tasks and are returned unchanged.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
