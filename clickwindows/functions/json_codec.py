@@ -48,44 +48,10 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_scalar_or_absent(v: Column) -> Column:
-    """False when the field holds an object or an array."""
-    t = json_type(v)
-    return v.isNull() | ~(t.startswith("OBJECT") | t.startswith("ARRAY"))
-
-
-def text_value(v: Column) -> Column:
-    """A scalar field as text: strings as they are, numbers and booleans as
-    their JSON text, JSON null and absence as null."""
-    return F.when(json_type(v) == "VOID", F.lit(None)).otherwise(v.cast("string"))
-
-
-def integer_value(v: Column) -> Column:
-    """An integer field that must be a JSON integer; null otherwise."""
-    return F.when(json_type(v).isin(*INTEGER_TYPES), v.try_cast("bigint"))
-
-
 def is_integer(v: Column) -> Column:
     return v.isNotNull() & json_type(v).isin(*INTEGER_TYPES) & v.try_cast("bigint").isNotNull()
 
 
-def lenient_epoch_ms(v: Column) -> Column:
-    """The click ``timestamp`` field with the codec's coercions.
-
-    An integer is taken as is; a fraction is truncated toward zero; a string
-    of an integer is parsed; JSON null or a missing field gives 0. Anything
-    else (booleans, other strings, numbers out of range) gives null, which the
-    decoder reports as a bad record.
-    """
-    t = json_type(v)
-    as_text = v.cast("string")
-    return (
-        F.when(v.isNull() | (t == "VOID"), F.lit(0).cast("bigint"))
-        .when(t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE"), v.try_cast("bigint"))
-        .when((t == "STRING") & as_text.rlike(r"^-?[0-9]+$"), as_text.try_cast("bigint"))
-    )
-
-
 def object_keys(text: Column) -> Column:
     """Top-level keys of the first JSON object in ``text`` (null if none)."""
     return F.json_object_keys(text)

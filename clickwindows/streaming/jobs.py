@@ -229,3 +229,31 @@ def publish_clicks_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/topic").select(
         "click_id", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )
+
+
+# ---------------------------------------------------------------- reading stream state
+
+
+def watermark_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows still held in a watermark count job's state store after
+    its last committed batch: per seller and window, the running count.
+
+    Read with Spark's state data source from the job's checkpoint; windows
+    the watermark has evicted are gone, so this is the job's open state. The
+    window aggregation is the job's first stateful operator (id 0).
+    """
+    state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+    return state.select(
+        F.col("key.seller_id").alias("seller_id"),
+        F.unix_millis("key.window.start").alias("window_start"),
+        F.unix_millis("key.window.end").alias("window_end"),
+        F.col("value.count").alias("count"),
+    )
+
+
+def watermark_open_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the watermark count job over the click topic, then read the
+    windows its state store still holds."""
+    root = new_work_dir(spark, "watermark-state")
+    start_watermark_counts(spark, table_path(folder, "click_records"), root).awaitTermination()
+    return watermark_state(spark, f"{root}/checkpoint")

@@ -204,3 +204,17 @@ def test_watermark_drops_by_query_clock(spark):
     S.start_watermark_counts(spark, topic.path, root, max_files_per_trigger=1).awaitTermination()
     got = {(r["seller_id"], r["window_start"]): r["count"] for r in S.latest_per_window(root, spark).collect()}
     assert got == {("A", 0): 1, ("A", 10000): 2}
+
+
+def test_watermark_state_holds_open_windows(spark):
+    topic = Topic(spark)
+    topic.deliver([record(0, 0, "A", 1000), record(0, 1, "B", 7000)])
+    topic.deliver([record(0, 2, "A", 12000)])
+    topic.deliver([record(0, 3, "C", 13000)])
+    root = tempfile.mkdtemp(prefix="wm-state-", dir="/tmp")
+    S.start_watermark_counts(spark, topic.path, root, max_files_per_trigger=1).awaitTermination()
+    state = {(r["seller_id"], r["window_start"]): r["count"] for r in S.watermark_state(spark, f"{root}/checkpoint").collect()}
+    latest = {(r["seller_id"], r["window_start"]): r["count"] for r in S.latest_per_window(root, spark).collect()}
+    assert state and all(latest[k] == v for k, v in state.items())
+    assert ("A", 0) not in state
+    assert ("C", 10000) in state
