@@ -2,9 +2,10 @@
 
 ``committed_offsets`` holds one row per commit of a consumer group for a
 topic partition; the commit in force is the latest by commit time, ties going
-to the larger offset. The tables here are one row per group and partition,
-so joins against them carry a bounded side that adaptive execution
-broadcasts when it is small, and skew-splits the record side otherwise.
+to the larger offset. The offset tables here hold one row per group and
+partition, a size bounded by the topic's partition count, so joins of
+records against them broadcast that side and never shuffle the records by
+partition (one partition may hold a third of the topic).
 """
 
 from __future__ import annotations
@@ -60,7 +61,9 @@ def unread_records(records: DataFrame, commits_in_force: DataFrame) -> DataFrame
     ``commits_in_force`` has topic, partition and committed_offset for one
     group; partitions without a commit are read from the earliest offset.
     """
-    c = commits_in_force.select("topic", "partition", "committed_offset")
+    # One row per topic partition: a bounded broadcast, so the records are
+    # never shuffled by partition (where one partition could hold a third).
+    c = F.broadcast(commits_in_force.select("topic", "partition", "committed_offset"))
     return (
         records.join(c, ["topic", "partition"], "left")
         .where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
@@ -88,9 +91,11 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
             "end_offset",
         )
     )
+    # One row per group and partition: a bounded broadcast; the records
+    # stay where they are and are counted map-side.
     remaining = (
         records.select("topic", "partition", "offset")
-        .join(positions.select(*GROUP_PARTITION, "committed_offset"), ["topic", "partition"])
+        .join(F.broadcast(positions.select(*GROUP_PARTITION, "committed_offset")), ["topic", "partition"])
         .where(F.col("offset") >= F.col("committed_offset"))
         .groupBy(*GROUP_PARTITION)
         .agg(F.count(F.lit(1)).alias("remaining"))
@@ -117,4 +122,5 @@ def records_from(records: DataFrame, start_offsets: DataFrame) -> DataFrame:
     """Records at or after a per-partition start offset; partitions without
     one (null) give nothing."""
     s = start_offsets.select("topic", "partition", F.col("offset").alias("_start")).where(F.col("_start").isNotNull())
-    return records.join(s, ["topic", "partition"]).where(F.col("offset") >= F.col("_start")).drop("_start")
+    # One row per topic partition: a bounded broadcast.
+    return records.join(F.broadcast(s), ["topic", "partition"]).where(F.col("offset") >= F.col("_start")).drop("_start")

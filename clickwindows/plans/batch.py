@@ -108,24 +108,38 @@ def decode_clicks_strict(spark: SparkSession, folder: str) -> DataFrame:
 def land_valid_clicks(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Land the click topic as a typed click table and a quarantine table.
 
-    Both tables are replaced on every run, so a re-run on the same input
-    leaves them unchanged. Returns the typed click table as written.
+    One decode and one write job: the landed rows are written partitioned by
+    their table (``table=clicks`` with the decoded fields, ``table=quarantine``
+    with the raw value and the error). The output is replaced on every run,
+    so a re-run on the same input leaves both tables unchanged. Returns the
+    typed click table as written.
     """
     out = out_dir or new_work_dir(spark, "landed-clicks")
     landed = land_clicks(click_records(spark, folder).withColumn("raw_value", F.col("value")))
-    write_table(
-        landed.where(F.col("error").isNull()).select(
-            "partition", "offset", "record_ms", "key", "seller_id", "ad_id", "timestamp", "page_url"
-        ),
-        f"{out}/clicks",
+    bad = F.col("error").isNotNull()
+    rows = landed.select(
+        "topic",
+        "partition",
+        "offset",
+        "record_ms",
+        "key",
+        "seller_id",
+        "ad_id",
+        "timestamp",
+        "page_url",
+        F.when(bad, F.col("raw_value")).alias("value"),
+        "error",
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("clicks")).alias("table"),
     )
-    write_table(
-        landed.where(F.col("error").isNotNull()).select(
-            "topic", "partition", "offset", F.col("raw_value").alias("value"), "error"
-        ),
-        f"{out}/quarantine",
+    write_table(rows, out, partition_by=["table"])
+    return landed_table(spark, out, "clicks").select(
+        "partition", "offset", "record_ms", "key", "seller_id", "ad_id", "timestamp", "page_url"
     )
-    return spark.read.parquet(f"{out}/clicks")
+
+
+def landed_table(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """One of the landed tables: ``clicks`` or ``quarantine``."""
+    return spark.read.parquet(f"{out}/table={table}")
 
 
 def encode_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,16 +490,17 @@ def replay_from_time_counts(spark: SparkSession, folder: str, t_ms: int = REPLAY
 def click_count_backfill(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Recount the whole click topic and write the final count records.
 
-    Bad records go to a quarantine table with their error. Both outputs are
-    replaced on a re-run. Returns the count records as written.
+    The topic is decoded once (checkpointed); bad records go to a quarantine
+    table with their error, and the counts to the count records. Both outputs
+    are replaced on a re-run. Returns the count records as written.
     """
     out = out_dir or new_work_dir(spark, "backfill")
-    records = click_records(spark, folder)
+    decoded = decoded_for_lateness(click_records(spark, folder))
     write_table(
-        land_clicks(records).where(F.col("error").isNotNull()).select("topic", "partition", "offset", "error"),
+        distinct_records(decoded.where(F.col("error").isNotNull())).select("topic", "partition", "offset", "error"),
         f"{out}/quarantine",
     )
-    counts = L.windowed_counts(L.counted(L.mark_late(decoded_for_lateness(records))))
+    counts = L.windowed_counts(L.counted(L.mark_late(decoded)))
     write_records(as_records(format_counts(counts), "key", "value", COUNT_TOPIC), f"{out}/counts")
     return spark.read.parquet(f"{out}/counts").select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
 import model
 import pytest
@@ -128,3 +129,15 @@ def test_quarantine_has_one_row_per_record(spark, folder):
     assert n == df.select("topic", "partition", "offset").distinct().count()
     bad = df.where(F.col("error").isNotNull())
     assert bad.where(F.col("seller_id").isNotNull() | F.col("timestamp").isNotNull()).count() == 0
+
+
+def test_landing_is_idempotent(spark, folder, model_records, tmp_path):
+    out = str(tmp_path / "landed")
+    first = sorted(map(tuple, B.land_valid_clicks(spark, folder, out_dir=out).collect()))
+    again = sorted(map(tuple, B.land_valid_clicks(spark, folder, out_dir=out).collect()))
+    assert first == again
+    assert len(first) == sum(1 for m in model_records if m["error"] is None)
+    quarantine = B.landed_table(spark, out, "quarantine").collect()
+    assert Counter(r["error"] for r in quarantine) == Counter(m["error"] for m in model_records if m["error"])
+    raw = {(m["partition"], m["offset"]): m["value"] for m in model_records}
+    assert all(r["value"] == raw[(r["partition"], r["offset"])] for r in quarantine)
