@@ -30,7 +30,7 @@ order (a Kafka topic does; re-delivered copies are dropped).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +89,8 @@ class CountJob:
     grace_ms: int = NO_GRACE_MS
     size_ms: int = WINDOW_MS
     kafka_sink: KafkaTopic | None = None
+    retain_batches: int = 10
+    _written: list = field(default_factory=list, compare=False, repr=False)
 
     # ------------------------------------------------------------ layout
 
@@ -102,11 +104,25 @@ class CountJob:
     # ------------------------------------------------------------ state
 
     def _snapshot(self, spark: SparkSession, name: str, schema: T.StructType, before: int) -> DataFrame:
+        """The state snapshot of the latest batch before ``before``."""
         folder = f"{self.state}/{name}"
-        ids = [i for i in storage.batch_ids(spark, folder) if i < before]
-        if not ids:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(f"{folder}/batch_id={ids[-1]}")
+        if storage.exists(spark, f"{folder}/batch_id={before - 1}/_SUCCESS"):
+            latest = before - 1
+        else:
+            ids = [i for i in storage.batch_ids(spark, folder) if i < before]
+            if not ids:
+                return spark.createDataFrame([], schema)
+            latest = ids[-1]
+        return spark.read.schema(schema).parquet(f"{folder}/batch_id={latest}")
+
+    def _retire(self, spark: SparkSession, batch_id: int) -> None:
+        """Delete state snapshots this process wrote that are more than
+        ``retain_batches`` batches old; a retried batch only needs the one
+        before it."""
+        for name, old in list(self._written):
+            if old <= batch_id - self.retain_batches:
+                storage.delete(spark, f"{self.state}/{name}/batch_id={old}")
+                self._written.remove((name, old))
 
     # ------------------------------------------------------------ one batch
 
@@ -152,6 +168,7 @@ class CountJob:
             .agg(F.max("stream_time").alias("stream_time"), F.max("high_offset").alias("high_offset"))
         )
         write_batch(new_clock, f"{self.state}/clock", batch_id)
+        self._written.append(("clock", batch_id))
         clock_now = spark.read.schema(CLOCK).parquet(f"{self.state}/clock/batch_id={batch_id}")
 
         merged = (
@@ -181,6 +198,7 @@ class CountJob:
             .select(*[f.name for f in OPEN.fields])
         )
         write_batch(flagged, f"{self.state}/open", batch_id)
+        self._written.append(("open", batch_id))
         state_now = spark.read.schema(OPEN).parquet(f"{self.state}/open/batch_id={batch_id}")
 
         totals = state_now.groupBy(*WINDOW_KEY).agg(
@@ -215,6 +233,7 @@ class CountJob:
         )
         if self.kafka_sink is not None:
             stored.select("key", "value").write.format("kafka").options(**self.kafka_sink.writer_options()).save()
+        self._retire(spark, batch_id)
 
     # ------------------------------------------------------------ running
 

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder the caller wrote itself."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def _names(spark: SparkSession, folder: str) -> list[str]:
     hpath, fs = _fs(spark, folder)
     if not fs.exists(hpath):

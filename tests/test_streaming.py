@@ -218,3 +218,17 @@ def test_watermark_state_holds_open_windows(spark):
     assert state and all(latest[k] == v for k, v in state.items())
     assert ("A", 0) not in state
     assert ("C", 10000) in state
+
+
+def test_old_state_snapshots_are_retired(spark):
+    import os
+
+    topic = Topic(spark)
+    root = tempfile.mkdtemp(prefix="job-", dir="/tmp")
+    job = CountJob(checkpoint=f"{root}/checkpoint", sink=f"{root}/sink", retain_batches=2)
+    for i in range(5):
+        topic.deliver([record(0, i, "A", 1000 * i)])
+    job.run(spark, topic.path, max_files_per_trigger=1)
+    assert counts(job, spark) == {("A", 0): 5}
+    kept = sorted(os.listdir(f"{root}/checkpoint/state/open"))
+    assert kept == ["batch_id=3", "batch_id=4"]
