@@ -244,3 +244,35 @@ def test_session_gap_edges(spark):
     df = spark.createDataFrame(rows, "seller_id string, record_ms bigint")
     got = {(r["seller_id"], r["session_start"]): (r["session_end"], r["count"]) for r in session_counts(df, 30000).collect()}
     assert got == {("A", 0): (30000, 2), ("A", 60001): (60001, 2), ("B", 5): (5, 1)}
+
+
+def test_ad_counts_rekeying_and_windows(spark, folder, model_records):
+    ok = [r for r in model_records if r["error"] is None]
+    exp = Counter((r["ad_id"], r["record_ms"] // 5000 * 5000) for r in ok if r["ad_id"] is not None)
+    got = as_dict(B.ad_window_counts(spark, folder), ["ad_id", "window_start"], ["count"])
+    assert got == {k: (v,) for k, v in exp.items()}
+    keyed = as_dict(B.key_by_seller(spark, folder), ["partition", "offset"], ["key", "seller_id"])
+    assert keyed == {(r["partition"], r["offset"]): (r["seller_id"], r["seller_id"]) for r in valid(model_records)}
+    win = as_dict(B.assign_windows_job(spark, folder), ["partition", "offset"], ["window_start", "window_end"])
+    assert win == {
+        (r["partition"], r["offset"]): (r["record_ms"] // 5000 * 5000, r["record_ms"] // 5000 * 5000 + 5000)
+        for r in valid(model_records)
+    }
+
+
+def test_lateness_quantiles_rank_error(spark, folder, model_records):
+    late = defaultdict(list)
+    for r in model.lateness(model_records):
+        if r["late"]:
+            late[r["partition"]].append(r["stream_time"] - r["record_ms"])
+    got = {r["partition"]: r for r in B.lateness_quantiles(spark, folder).collect()}
+    assert set(got) == set(late)
+    for p, values in late.items():
+        values.sort()
+        n = len(values)
+        assert got[p]["late"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = got[p][col]
+            assert v in values
+            lo, hi = values.index(v), n - 1 - values[::-1].index(v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
