@@ -365,7 +365,10 @@ def outbox_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decoded_count_records(spark: SparkSession, folder: str) -> DataFrame:
-    return CT.decode_counts(distinct_records(count_records(spark, folder)))
+    """Count records decoded, one row per record identity. Decoding before
+    the de-duplication puts later filters above its aggregate, so they are
+    not pushed into the decode and the JSON is parsed once."""
+    return distinct_records(CT.decode_counts(count_records(spark, folder)))
 
 
 def materialize_count_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
