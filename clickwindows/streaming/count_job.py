@@ -247,7 +247,7 @@ class CountJob:
     ) -> StreamingQuery:
         """Start the job on a topic; ``trigger`` is ``availableNow`` (process
         what is there, then stop) or a processing-time interval such as
-        ``"1 second"``, the reference cadence of count updates."""
+        ``"1 second"``, the cadence at which count updates are published."""
         records = read_records(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
         writer = records.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint)
         if query_name:
