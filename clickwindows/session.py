@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -35,8 +36,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the session. Only when the session names none (a local run) is a
-    fresh folder set, so every later job of the session shares it.
+    Read from the session. Only a local session that names none gets a fresh
+    folder of its own; on a cluster a machine-local folder would be invisible
+    to the executors, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,8 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickwindows-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
     return sc.getCheckpointDir()
 
 
