@@ -32,24 +32,29 @@ def seller_totals(clicks: DataFrame) -> DataFrame:
     )
 
 
-def click_share(clicks: DataFrame, hot_share: float = 0.05) -> DataFrame:
-    """Each seller's share of all clicks, flagging sellers at or above ``hot_share``."""
-    per_seller = clicks.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("clicks")
-    )
+def clicks_per_seller(clicks: DataFrame) -> DataFrame:
+    """Clicks per non-null seller."""
+    return clicks.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def click_share(per_seller: DataFrame, hot_share: float = 0.05) -> DataFrame:
+    """Each seller's share of all clicks, flagging sellers at or above
+    ``hot_share``. ``per_seller`` is ``clicks_per_seller``; the total is a
+    scalar subquery over it, so pass a materialized table (the subquery
+    plans its input again)."""
     total = per_seller.agg(F.sum("clicks")).scalar()
     share = F.col("clicks") / total
     return per_seller.select("seller_id", "clicks", share.alias("share"), (share >= F.lit(hot_share)).alias("hot"))
 
 
-def heavy_sellers(clicks: DataFrame, min_share: float = 0.01) -> DataFrame:
+def heavy_sellers(per_seller: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Sellers holding at least ``min_share`` of all clicks, with their clicks.
 
     Counts per seller are exact: with partial aggregation the shuffle carries
     one row per seller and map task, as small as a sketch of the same error
     bound would be.
     """
-    shares = click_share(clicks)
+    shares = click_share(per_seller)
     return shares.where(F.col("share") >= F.lit(min_share)).select(
         "seller_id", F.col("clicks").alias("est_clicks")
     )
@@ -75,14 +80,19 @@ def spike_alerts(counts: DataFrame, min_count: int = 10, factor: float = 4.0) ->
 
 
 def partition_load(decoded: DataFrame) -> DataFrame:
-    """Per partition: records, valid clicks, value bytes, distinct sellers and
-    share of all records. ``decoded`` carries ``value_bytes`` per record."""
-    per_partition = decoded.groupBy("partition").agg(
+    """Per partition: records, valid clicks, value bytes and distinct sellers.
+    ``decoded`` carries ``value_bytes`` per record."""
+    return decoded.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("error").isNull(), 1)).alias("valid"),
         F.coalesce(F.sum("value_bytes"), F.lit(0)).cast("bigint").alias("value_bytes"),
         F.count_distinct(F.when(F.col("error").isNull(), F.col("seller_id"))).alias("sellers"),
     )
+
+
+def with_record_share(per_partition: DataFrame) -> DataFrame:
+    """Add each partition's share of all records (a scalar subquery over a
+    materialized ``partition_load``)."""
     total = per_partition.agg(F.sum("records")).scalar()
     return per_partition.withColumn("share", F.col("records") / total)
 

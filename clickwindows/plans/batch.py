@@ -315,12 +315,19 @@ def top_ads_per_seller(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     return R.top_ranked(per_ad, "seller_id", "clicks", k).select("seller_id", "ad_id", "clicks", "rank")
 
 
+def per_seller_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per seller, checkpointed: one row per seller, read twice (the
+    total and the shares) without decoding the topic twice."""
+    checkpoint_root(spark)
+    return R.clicks_per_seller(clicks(spark, folder)).checkpoint(eager=True)
+
+
 def seller_click_share(spark: SparkSession, folder: str) -> DataFrame:
-    return R.click_share(clicks(spark, folder))
+    return R.click_share(per_seller_clicks(spark, folder))
 
 
 def approx_heavy_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    return R.heavy_sellers(clicks(spark, folder))
+    return R.heavy_sellers(per_seller_clicks(spark, folder))
 
 
 def click_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,7 +339,9 @@ def click_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_skew(spark: SparkSession, folder: str) -> DataFrame:
     records = R.with_value_bytes(click_records(spark, folder))
-    return R.partition_load(distinct_records(decode_clicks(records)))
+    checkpoint_root(spark)
+    per_partition = R.partition_load(distinct_records(decode_clicks(records))).checkpoint(eager=True)
+    return R.with_record_share(per_partition)
 
 
 def ingest_throughput(spark: SparkSession, folder: str) -> DataFrame:
