@@ -69,12 +69,16 @@ def top_ranked(counts: DataFrame, group: str, order: str, k: int) -> DataFrame:
 
 def spike_alerts(counts: DataFrame, min_count: int = 10, factor: float = 4.0) -> DataFrame:
     """Seller windows whose count is at least ``min_count`` and ``factor``
-    times the seller's mean window count."""
-    means = counts.groupBy("seller_id").agg(F.avg("count").alias("mean_count"))
+    times the seller's mean window count.
+
+    The mean is a window average over the seller's rows, so the counts are
+    computed once; a window partition holds one seller's windows, which the
+    time span bounds.
+    """
+    mean = F.avg("count").over(Window.partitionBy("seller_id"))
     return (
-        counts.where(F.col("count") >= min_count)
-        .join(means, "seller_id")
-        .where(F.col("count") >= F.lit(factor) * F.col("mean_count"))
+        counts.withColumn("mean_count", mean)
+        .where((F.col("count") >= min_count) & (F.col("count") >= F.lit(factor) * F.col("mean_count")))
         .select("seller_id", "window_start", "count", "mean_count")
     )
 
