@@ -149,19 +149,26 @@ def disorder_summary(marked: DataFrame) -> DataFrame:
     )
 
 
-def open_window_counts(marked: DataFrame) -> DataFrame:
-    """Counting state left at the end of input, per topic partition.
+def final_stream_times(decoded: DataFrame) -> DataFrame:
+    """Per topic partition, its stream time at the end of input: the largest
+    record time of its candidates (one row per partition)."""
+    return decoded.where(is_candidate()).groupBy("partition").agg(F.max("record_ms").alias("_final"))
 
-    A partition's final stream time is the largest record time of its
-    candidates; its counted windows ending after it are still open.
-    """
-    final = marked.groupBy("partition").agg(F.max("record_ms").alias("_final"))
+
+def open_window_counts(marked: DataFrame, final: DataFrame) -> DataFrame:
+    """Counting state left at the end of input, per topic partition: counted
+    windows ending after the partition's final stream time (``final``, from
+    ``final_stream_times``, one row per partition and so broadcast)."""
     opened = (
         counted(marked)
         .groupBy("partition", "seller_id", "window_start", "window_end")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return opened.join(final, "partition").where(F.col("window_end") > F.col("_final")).drop("_final")
+    return (
+        opened.join(F.broadcast(final), "partition")
+        .where(F.col("window_end") > F.col("_final"))
+        .drop("_final")
+    )
 
 
 def running_counts(counted_rows: DataFrame) -> DataFrame:

@@ -125,10 +125,22 @@ def gap_free_series(counts: DataFrame, key: str, time_col: str, step_ms: int, va
     """Fill every step between a key's first and last time with zeros.
 
     ``counts`` has one row per key and time with ``value_col``; the result
-    has one row for every step from the key's first to last time.
+    has one row for every step from the key's first to last time. Each row
+    emits itself and the empty steps up to the key's next row, in one pass
+    with no join; a window partition holds one key's steps.
     """
-    spans = counts.groupBy(key).agg(F.min(time_col).alias("_lo"), F.max(time_col).alias("_hi"))
-    grid = spans.select(key, F.explode(F.sequence("_lo", "_hi", F.lit(step_ms))).alias(time_col))
-    return grid.join(counts, [key, time_col], "left").select(
-        key, time_col, F.coalesce(F.col(value_col), F.lit(0)).cast("bigint").alias(value_col)
+    t = F.col(time_col)
+    nxt = F.col("_next")
+    gap = F.when(
+        nxt - t > F.lit(step_ms),
+        F.transform(
+            F.sequence(t + F.lit(step_ms), nxt - F.lit(step_ms), F.lit(step_ms)),
+            lambda m: F.struct(m.alias("_t"), F.lit(0).cast("bigint").alias("_v")),
+        ),
+    ).otherwise(F.array().cast(f"array<struct<_t:bigint,_v:bigint>>"))
+    own = F.array(F.struct(t.cast("bigint").alias("_t"), F.col(value_col).cast("bigint").alias("_v")))
+    return (
+        counts.withColumn("_next", F.lead(time_col).over(Window.partitionBy(key).orderBy(time_col)))
+        .select(key, F.explode(F.concat(own, gap.alias("_gap"))).alias("_s"))
+        .select(key, F.col("_s._t").alias(time_col), F.col("_s._v").alias(value_col))
     )

@@ -219,7 +219,9 @@ def lateness_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000)
 
 
 def open_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return L.open_window_counts(marked_clicks(spark, folder)).select(
+    decoded = decoded_for_lateness(click_records(spark, folder))
+    marked = L.mark_late(decoded)
+    return L.open_window_counts(marked, L.final_stream_times(decoded)).select(
         "partition", "seller_id", "window_start", "window_end", "count"
     )
 

@@ -153,10 +153,11 @@ def lateness_records(spark, rows, partition=0):
 
 
 def test_no_grace_rule_small_case(spark):
-    marked = L.mark_late(valid_clicks(decode_clicks(lateness_records(spark, LATENESS_CASE))))
+    decoded = decode_clicks(lateness_records(spark, LATENESS_CASE))
+    marked = L.mark_late(decoded)
     counts = {(r["seller_id"], r["window_start"]): r["count"] for r in L.windowed_counts(L.counted(marked)).collect()}
     assert counts == {("A", 0): 2, ("A", 5000): 1, ("B", 5000): 1}
-    open_rows = L.open_window_counts(marked).collect()
+    open_rows = L.open_window_counts(marked, L.final_stream_times(decoded)).collect()
     assert {(r["seller_id"], r["window_start"]) for r in open_rows} == {("A", 5000), ("B", 5000)}
 
 
