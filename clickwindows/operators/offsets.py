@@ -76,8 +76,10 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     partition's first offset when the group has none), end offset, lag and
     the number of records remaining.
 
-    ``records`` are distinct records. Every group is paired with every
-    partition of the topic it commits for, through an equi-join on the topic.
+    ``records`` may hold copies of a record: the offset range ignores them
+    (a partial min/max), and the remaining records are counted after one
+    de-duplication. Every group is paired with every partition of the topic
+    it commits for, through an equi-join on the topic.
     """
     ends = partition_ends(records)
     groups = commits.select("group_id", "topic").distinct()
@@ -95,6 +97,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     # stay where they are and are counted map-side.
     remaining = (
         records.select("topic", "partition", "offset")
+        .dropDuplicates(["topic", "partition", "offset"])
         .join(F.broadcast(positions.select(*GROUP_PARTITION, "committed_offset")), ["topic", "partition"])
         .where(F.col("offset") >= F.col("committed_offset"))
         .groupBy(*GROUP_PARTITION)

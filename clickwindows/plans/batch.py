@@ -468,8 +468,7 @@ def offset_resets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
-    records = distinct_records(click_records(spark, folder).select("topic", "partition", "offset"))
-    return O.consumer_lag(records, committed_offsets(spark, folder))
+    return O.consumer_lag(click_records(spark, folder), committed_offsets(spark, folder))
 
 
 def group_commits(spark: SparkSession, folder: str, group: str = COUNT_GROUP) -> DataFrame:
