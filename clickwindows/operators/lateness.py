@@ -187,3 +187,19 @@ def running_counts(counted_rows: DataFrame) -> DataFrame:
         "window_end",
         F.row_number().over(w).cast("bigint").alias("count"),
     )
+
+
+def late_by_seller(marked: DataFrame) -> DataFrame:
+    """Per seller with a late click: late clicks, distinct windows they were
+    meant for, and the largest and mean lateness."""
+    lateness = F.col("stream_time") - F.col("record_ms")
+    return (
+        marked.where(F.col("late"))
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("late"),
+            F.count_distinct("window_start").alias("windows"),
+            F.max(lateness).alias("max_lateness_ms"),
+            F.avg(lateness).alias("avg_lateness_ms"),
+        )
+    )

@@ -202,6 +202,11 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
     return L.late_rows(marked_clicks(spark, folder))
 
 
+def late_clicks_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sellers lose clicks to the no-grace rule, and how late they were."""
+    return L.late_by_seller(marked_clicks(spark, folder))
+
+
 def lateness_summary(spark: SparkSession, folder: str) -> DataFrame:
     return L.disorder_summary(marked_clicks(spark, folder))
 
@@ -432,6 +437,11 @@ def changelog_update_stats(spark: SparkSession, folder: str) -> DataFrame:
     return CT.update_stats(decoded_count_records(spark, folder))
 
 
+def count_topic_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per count-topic key, the delay from its window's end to its standing update."""
+    return CT.publish_delay(decoded_count_records(spark, folder))
+
+
 def validate_count_records(spark: SparkSession, folder: str) -> DataFrame:
     return CT.validate(decoded_count_records(spark, folder))
 

@@ -169,3 +169,15 @@ def test_against_reference_sql(spark, folder, name):
     df = JOBS[name](spark, folder).select(*cols)
     got = Counter(tuple(_norm(v) for v in row) for row in df.collect())
     assert got == exp
+
+
+def test_count_topic_lag(spark, folder):
+    recs = count_records(folder)
+    updates = Counter(r["key"] for r in recs if r["value"] is not None)
+    exp = {
+        k: (model.epoch_ms(r["timestamp"]) - r["decoded"][3], updates[k])
+        for k, r in standing(recs).items()
+        if r["value"] is not None and r["decoded"] is not None
+    }
+    got = {r["key"]: (r["delay_ms"], r["updates"]) for r in B.count_topic_lag(spark, folder).collect()}
+    assert got == exp

@@ -276,3 +276,15 @@ def test_lateness_quantiles_rank_error(spark, folder, model_records):
             assert v in values
             lo, hi = values.index(v), n - 1 - values[::-1].index(v)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_late_clicks_by_seller(spark, folder, model_records):
+    by = defaultdict(list)
+    for r in model.lateness(model_records):
+        if r["late"]:
+            by[r["seller_id"]].append(r)
+    got = as_dict(B.late_clicks_by_seller(spark, folder), ["seller_id"], ["late", "windows", "max_lateness_ms"])
+    assert got == {
+        (s,): (len(rs), len({r["window_start"] for r in rs}), max(r["stream_time"] - r["record_ms"] for r in rs))
+        for s, rs in by.items()
+    }
