@@ -214,6 +214,7 @@ class CountJob:
             J.count_json(F.col("seller_id"), F.col("count"), F.col("window_start"), F.col("window_end")).alias(
                 "value"
             ),
+            F.lit(COUNT_TOPIC).alias("topic"),
         )
         write_batch(published, self.output("counts", run), batch_id)
         stored = spark.read.parquet(f"{self.output('counts', run)}/batch_id={batch_id}")
