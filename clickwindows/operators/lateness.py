@@ -74,16 +74,13 @@ def with_stream_time(
         prev = F.lag("offset").over(order)
         out = out.withColumn("_copy", F.coalesce(prev == F.col("offset"), F.lit(False)))
         keep = keep & ~F.col("_copy")
-    # Null-safe keys: no not-null filters are inferred and pushed into the
-    # input a second time.
-    keys = (*PARTITION, "_block")
-    b = blocks.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_before")
-    on = [out[k].eqNullSafe(b[f"_b_{k}"]) for k in keys]
+    # An equi-join on the keys the clicks are already partitioned and sorted
+    # by: when the block table is too large to broadcast, only it is shuffled.
     return (
         out.where(keep)
-        .join(b, on, "left")
+        .join(blocks, [*PARTITION, "_block"], "left")
         .withColumn("stream_time", F.greatest("_run", "_before"))
-        .drop("_block", "_run", "_before", "_copy", "_in", *[f"_b_{k}" for k in keys])
+        .drop("_block", "_run", "_before", "_copy", "_in")
     )
 
 
