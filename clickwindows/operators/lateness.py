@@ -125,8 +125,14 @@ def late_rows(marked: DataFrame) -> DataFrame:
 
 
 def windowed_counts(rows: DataFrame, key: str = "seller_id") -> DataFrame:
-    """Count rows per key and window (rows carry window bounds already)."""
-    return rows.groupBy(key, "window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
+    """Count rows per key and window (rows carry window bounds already).
+
+    Grouped by (key, window_start) alone, the end following from the start,
+    so joins on seller and window start reuse the aggregate's partitioning.
+    """
+    return rows.groupBy(key, "window_start").agg(
+        F.max("window_end").alias("window_end"), F.count(F.lit(1)).alias("count")
+    )
 
 
 def disorder_summary(marked: DataFrame) -> DataFrame:

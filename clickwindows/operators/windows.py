@@ -33,8 +33,13 @@ def count_by_window(
     Partial counts are combined before the shuffle, so a hot key costs one
     row per map task and window, not one per click.
     """
-    windowed = assign_windows(df.where(F.col(key).isNotNull()), size_ms, time_col)
-    return windowed.groupBy(key, "window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
+    start = floor_to(F.col(time_col), size_ms)
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key, start.alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("count"))
+        .withColumn("window_end", F.col("window_start") + F.lit(size_ms))
+    )
 
 
 def hopping_counts(
