@@ -47,11 +47,13 @@ REPLAY_FROM_MS = 1748851800000  # 2025-06-02T08:10:00Z
 
 
 def click_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_records(spark, table_path(folder, "click_records"))
+    """The click topic's records."""
+    return read_records(spark, table_path(folder, "click_records"), topic=CLICK_TOPIC)
 
 
 def count_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_records(spark, table_path(folder, "count_records"))
+    """The count topic's records."""
+    return read_records(spark, table_path(folder, "count_records"), topic=COUNT_TOPIC)
 
 
 def committed_offsets(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,11 +75,14 @@ def read_records(
     source: str | KafkaTopic,
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
+    topic: str | None = None,
 ) -> DataFrame:
     """Read a topic's records with the fixed record schema, earliest first.
 
     ``source`` is a Kafka topic or a Parquet file/folder in the record layout.
-    Extra columns of the files (such as ``timestamp_type``) are not read.
+    Extra columns of the files (such as ``timestamp_type``) are not read. For
+    a folder, ``topic`` subscribes to one topic's records (a filter the
+    Parquet scan applies).
     """
     if isinstance(source, KafkaTopic):
         reader = spark.readStream if streaming else spark.read
@@ -89,8 +92,12 @@ def read_records(
         reader = spark.readStream.schema(RECORD)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(_stream_glob(spark, source)).select(*RECORD_COLUMNS)
-    return spark.read.schema(RECORD).parquet(source).select(*RECORD_COLUMNS)
+        return _subscribe(reader.parquet(_stream_glob(spark, source)).select(*RECORD_COLUMNS), topic)
+    return _subscribe(spark.read.schema(RECORD).parquet(source).select(*RECORD_COLUMNS), topic)
+
+
+def _subscribe(df: DataFrame, topic: str | None) -> DataFrame:
+    return df if topic is None else df.where(F.col("topic") == topic)
 
 
 def spread(df: DataFrame) -> DataFrame:
