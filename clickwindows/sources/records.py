@@ -85,6 +85,7 @@ def read_records(
     Parquet scan applies).
     """
     if isinstance(source, KafkaTopic):
+        # The subscription names the topic; ``topic`` applies to folders.
         reader = spark.readStream if streaming else spark.read
         df = reader.format("kafka").options(**source.reader_options()).load()
         return df.select(*RECORD_COLUMNS)

@@ -41,7 +41,7 @@ from clickwindows.functions import json_codec as J
 from clickwindows.operators import lateness as L
 from clickwindows.operators.decode import decode_clicks
 from clickwindows.operators.formatting import audit_line
-from clickwindows.schemas import COUNT_TOPIC, NO_GRACE_MS, WINDOW_MS
+from clickwindows.schemas import CLICK_TOPIC, COUNT_TOPIC, NO_GRACE_MS, WINDOW_MS
 from clickwindows.sources.records import KafkaTopic, read_records
 from clickwindows.sources.sinks import write_batch
 from clickwindows.streaming import storage
@@ -89,6 +89,7 @@ class CountJob:
     grace_ms: int = NO_GRACE_MS
     size_ms: int = WINDOW_MS
     kafka_sink: KafkaTopic | None = None
+    topic: str = CLICK_TOPIC
     retain_batches: int = 10
     _written: list = field(default_factory=list, compare=False, repr=False)
 
@@ -249,7 +250,9 @@ class CountJob:
         """Start the job on a topic; ``trigger`` is ``availableNow`` (process
         what is there, then stop) or a processing-time interval such as
         ``"1 second"``, the cadence at which count updates are published."""
-        records = read_records(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+        records = read_records(
+            spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger, topic=self.topic
+        )
         writer = records.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint)
         if query_name:
             writer = writer.queryName(query_name)
