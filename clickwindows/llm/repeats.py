@@ -32,8 +32,11 @@ from clickwindows.session import checkpoint_root
 WINDOW = 100
 #: Bytes that the digit of each pass is made of.
 DIGITS = (16, 64, WINDOW)
-#: The longest stretch of windows handled together.
-STRETCH = 64
+#: The longest stretch of windows handled together: less than a window, and
+#: no less than the windows that can share one place of the first digit.
+STRETCH = 96
+#: Stretches that a worker gathers before it passes them on.
+ROWS_AT_ONCE = 200_000
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -125,6 +128,20 @@ def _unpack(spans: np.ndarray | None, mark: int) -> np.ndarray:
     return np.column_stack([first, first + ((spans >> 16) & 0xFF)])
 
 
+def _apart(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """The stretches as rows, the known repeats among them with digits of their own."""
+    digits, whole, ids, spans, inner = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((spans, ids, whole, digits))
+    same = (np.diff(whole[order].view(np.int64)) == 0) & (np.diff(digits[order].view(np.int64)) == 0)
+    # Later than the first of its kind; rows of one id and span are not.
+    first = np.maximum.accumulate(np.where(np.r_[True, ~same], np.arange(len(order)), 0))
+    known = np.zeros(len(order), dtype=bool)
+    known[order] = (ids[order] != ids[order][first]) | (spans[order] != spans[order][first])
+    digits = np.where(known, _scrambled((spans ^ ids * 31).view(np.uint64)), digits)
+    columns = {"digit": digits.view(np.int64), "whole": whole.view(np.int64), "id": ids, "span": spans}
+    return pd.DataFrame(columns | {"inner": inner, "known": known})
+
+
 def _units(texts: DataFrame, digit: int, refined: bool) -> DataFrame:
     """The stretches of all texts, or those in their open ranges.
 
@@ -135,28 +152,26 @@ def _units(texts: DataFrame, digit: int, refined: bool) -> DataFrame:
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for i, (key, text) in enumerate(zip(batch.id, batch.text, strict=True)):
+            found, rows = [], 0
+            open_ = batch.open if refined else [None] * len(batch)
+            for key, text, ranges in zip(batch.id, batch.text, open_, strict=True):
                 data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
                 if len(data) < WINDOW:
                     continue
                 mark = _text_mark(text)
-                found_here = _stretches(data, digit)
+                here = _stretches(data, digit)
                 if refined:
-                    found_here = _within(*found_here, _unpack(batch.open.iloc[i], mark))
-                first, last, digits, inner = _cut(*found_here, 1 if digit == WINDOW else STRETCH)
+                    here = _within(*here, _unpack(ranges, mark))
+                first, last, digits, inner = _cut(*here, 1 if digit == WINDOW else STRETCH)
                 h = window_hashes(data, WINDOW)
                 whole = _scrambled(h[first] * np.uint64(3) + h[last] * np.uint64(FACTOR) + (last - first).astype(np.uint64))
                 found.append((digits, whole, np.full(len(first), key), _pack(first, last, mark), inner & (last > first)))
+                rows += len(first)
+                if rows >= ROWS_AT_ONCE:
+                    yield _apart(found)
+                    found, rows = [], 0
             if found:
-                rows = pd.DataFrame(dict(zip(("digit", "whole", "id", "span", "inner"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
-                rows = rows.astype({"digit": "int64", "whole": "int64"}).sort_values(["id", "span"], kind="stable")
-                first = rows.drop_duplicates(["digit", "whole"])[["digit", "whole", "id", "span"]]
-                same = rows.merge(first, on=["digit", "whole"], suffixes=("", "_first"))
-                known = (same.id != same.id_first) | (same.span != same.span_first)
-                same["known"] = known
-                same.loc[known, "digit"] = _scrambled((same.span[known] ^ same.id[known] * 31).to_numpy().astype(np.uint64)).astype(np.int64)
-                yield same[["digit", "whole", "id", "span", "inner", "known"]]
+                yield _apart(found)
 
     return texts.mapInPandas(stretches, "digit long, whole long, id long, span long, inner boolean, known boolean")
 
