@@ -31,12 +31,18 @@ from clickwindows.session import checkpoint_root
 
 WINDOW = 100
 #: Bytes that the digit of each pass is made of.
-DIGITS = (16, 64, WINDOW)
+DIGITS = (16, 80, WINDOW)
 #: The longest stretch of windows handled together: less than a window, and
 #: no less than the windows that can share one place of the first digit.
 STRETCH = 96
 #: Stretches that a worker gathers before it passes them on.
 ROWS_AT_ONCE = 200_000
+#: Digits travel without so many bits: rows stay small, and equal ones that
+#: should differ only cost another look. Whole stretches keep all 64.
+DROPPED_BITS = 20
+#: Flags in a span: a repeat of a stretch in the same batch; windows that may repeat within.
+KNOWN, INNER = 1 << 14, 1 << 15
+MARK = (1 << 14) - 1
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -113,7 +119,7 @@ def _within(first: np.ndarray, last: np.ndarray, digits: np.ndarray, inner: np.n
 
 
 def _text_mark(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text) & 0xFFFF
+    return xxhash.xxh3_64_intdigest(text) & MARK
 
 
 def _pack(first: np.ndarray, last: np.ndarray, mark: int) -> np.ndarray:
@@ -123,7 +129,7 @@ def _pack(first: np.ndarray, last: np.ndarray, mark: int) -> np.ndarray:
 
 def _unpack(spans: np.ndarray | None, mark: int) -> np.ndarray:
     spans = np.sort(np.asarray([] if spans is None else spans, dtype=np.int64))
-    spans = np.unique(spans[(spans & 0xFFFF) == mark])
+    spans = np.unique(spans[(spans & MARK) == mark])
     first = spans >> 24
     return np.column_stack([first, first + ((spans >> 16) & 0xFF)])
 
@@ -138,14 +144,15 @@ def _apart(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
     known = np.zeros(len(order), dtype=bool)
     known[order] = (ids[order] != ids[order][first]) | (spans[order] != spans[order][first])
     digits = np.where(known, _scrambled((spans ^ ids * 31).view(np.uint64)), digits)
-    columns = {"digit": digits.view(np.int64), "whole": whole.view(np.int64), "id": ids, "span": spans}
-    return pd.DataFrame(columns | {"inner": inner, "known": known})
+    state = np.where(known, KNOWN, np.where(inner, INNER, 0))
+    columns = {"digit": digits >> np.uint64(DROPPED_BITS), "whole": np.where(known, 0, whole.view(np.int64)), "id": ids}
+    return pd.DataFrame(columns | {"span": spans | state}).astype({"digit": "int64"})
 
 
 def _units(texts: DataFrame, digit: int, refined: bool) -> DataFrame:
     """The stretches of all texts, or those in their open ranges.
 
-    `whole` is a hash of all bytes of the stretch. Where a batch of texts holds
+    `whole` is a hash of all bytes of the stretch and `span` its place. Where a batch of texts holds
     the same stretch again, the later ones are known to be repeats; they get a
     digit of their own, so that a frequent passage does not gather in one task.
     """
@@ -173,16 +180,17 @@ def _units(texts: DataFrame, digit: int, refined: bool) -> DataFrame:
             if found:
                 yield _apart(found)
 
-    return texts.mapInPandas(stretches, "digit long, whole long, id long, span long, inner boolean, known boolean")
+    return texts.mapInPandas(stretches, "digit long, whole long, id long, span long")
 
 
 def _settle(units: DataFrame) -> DataFrame:
     """For every text the stretches found to be repeats, and those left open for the next pass."""
     same, alike = Window.partitionBy("digit", "whole").orderBy("id", "span"), Window.partitionBy("digit")
+    flag = lambda bit: F.col("span").bitwiseAND(bit) > 0
     judged = units.withColumns(
         {
-            "repeat": F.col("known") | (F.rank().over(same) > 1),
-            "differ": F.col("inner") | (F.min("whole").over(alike) != F.max("whole").over(alike)),
+            "repeat": flag(KNOWN) | (F.rank().over(same) > 1),
+            "differ": flag(INNER) | (F.min("whole").over(alike) != F.max("whole").over(alike)),
         }
     )
     collect = lambda when: F.collect_list(F.when(when, F.col("span")))
@@ -205,10 +213,11 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     key = F.coalesce("doc_id", F.lit((1 << 63) - 1))
     texts = docs.select(key.alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    # The first pass ends in a table; the others stay in one plan, in which the texts are shuffled once.
     found = [_settle(_units(texts, DIGITS[0], refined=False)).checkpoint()]
     for digit in DIGITS[1:]:
         open_ = found[-1].where(F.size("open") > 0).select("id", "open")
-        found.append(_settle(_units(texts.join(open_, "id"), digit, refined=True)).checkpoint())
+        found.append(_settle(_units(texts.join(open_, "id"), digit, refined=True)))
     repeats = found[0].select("id", "repeats")
     for more in found[1:]:
         repeats = repeats.union(more.select("id", "repeats"))
@@ -228,10 +237,12 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
             out.append((len(data), [{"start": a, "end": b} for a, b in turns.tolist()], data[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "spans", "kept"])
 
-    rows = docs.select(key.alias("id"), F.struct(*docs.columns).alias("doc")).join(repeats, "id", "left")
-    marked = rows.select("doc", cut(F.col("doc.text"), "repeats").alias("found"))
-    own = [c for c in docs.columns if c not in ("n_bytes", "spans", "kept")]
-    return marked.select(*(F.col("doc")[c].alias(c) for c in own), "found.n_bytes", "found.spans", "found.kept")
+    more = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = texts if not more else docs.select(key.alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.struct(*more).alias("more"))
+    marked = rows.join(repeats, "id", "left").withColumn("found", cut("text", "repeats"))
+    own = {c: F.col("more")[c] for c in more if c not in ("n_bytes", "spans", "kept")}
+    own |= {"doc_id": F.nullif("id", F.lit((1 << 63) - 1)), "text": F.col("text")}
+    return marked.select(*(own[c].alias(c) for c in docs.columns if c in own), "found.n_bytes", "found.spans", "found.kept")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -242,10 +253,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     before.
     """
     readable = F.pandas_udf(lambda kept: kept.map(lambda b: b.decode("utf-8", "ignore")), "string", F.PandasUDFType.SCALAR)
-    marked = mark_repeats(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text"))
-    text = F.when(F.size("spans") == 0, F.col("doc.text")).otherwise(readable("kept"))
-    rows = marked.withColumn("left", text).where((F.size("spans") == 0) | (F.trim(F.col("left")) != ""))
-    return rows.select(*(F.col("left").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    own = F.struct(F.col("text").isNull().alias("no_text"), *(F.col(c).alias(f"_{c}") for c in rest)).alias("own")
+    marked = mark_repeats(docs.select("doc_id", "text", own))
+    whole = F.when(~F.col("own.no_text"), F.col("text"))
+    rows = marked.withColumn("left", F.when(F.size("spans") == 0, whole).otherwise(readable("kept")))
+    rows = rows.where((F.size("spans") == 0) | (F.trim(F.col("left")) != ""))
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("left")} | {c: F.col("own")[f"_{c}"] for c in rest}
+    return rows.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
