@@ -118,6 +118,17 @@ def _within(first: np.ndarray, last: np.ndarray, digits: np.ndarray, inner: np.n
     return np.maximum(first[which], ranges[:, 0]), np.minimum(last[which], ranges[:, 1]), digits[which], inner[which]
 
 
+def _around(data: np.ndarray, open_: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes that the open windows cover, put together: these bytes, the
+    ranges in them, and where each piece starts there and in the text."""
+    ends = np.maximum.accumulate(open_[:, 1]) + WINDOW
+    new = np.r_[True, open_[1:, 0] > ends[:-1]]
+    starts, ends = open_[new, 0], ends[np.r_[new[1:], True]]
+    at = np.cumsum(ends - starts) - (ends - starts)
+    places = np.arange((ends - starts).sum()) + np.repeat(starts - at, ends - starts)
+    return data[places], open_ - (starts - at)[np.cumsum(new) - 1][:, None], at, starts
+
+
 def _text_mark(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) & MARK
 
@@ -166,12 +177,23 @@ def _units(texts: DataFrame, digit: int, refined: bool) -> DataFrame:
                 if len(data) < WINDOW:
                     continue
                 mark = _text_mark(text)
-                here = _stretches(data, digit)
                 if refined:
-                    here = _within(*here, _unpack(ranges, mark))
-                first, last, digits, inner = _cut(*here, 1 if digit == WINDOW else STRETCH)
+                    ranges = _unpack(ranges, mark)
+                    if not len(ranges):
+                        continue
+                    data, ranges, at, starts = _around(data, ranges)
                 h = window_hashes(data, WINDOW)
+                if digit == WINDOW:
+                    length = ranges[:, 1] - ranges[:, 0] + 1
+                    first = np.arange(length.sum()) + np.repeat(ranges[:, 0] - np.cumsum(length) + length, length)
+                    last, digits, inner = first, _scrambled(h[first]), np.zeros(len(first), dtype=bool)
+                else:
+                    here = _stretches(data, digit)
+                    first, last, digits, inner = _cut(*(_within(*here, ranges) if refined else here), STRETCH)
                 whole = _scrambled(h[first] * np.uint64(3) + h[last] * np.uint64(FACTOR) + (last - first).astype(np.uint64))
+                if refined:
+                    moved = (starts - at)[np.searchsorted(at, first, "right") - 1]
+                    first, last = first + moved, last + moved
                 found.append((digits, whole, np.full(len(first), key), _pack(first, last, mark), inner & (last > first)))
                 rows += len(first)
                 if rows >= ROWS_AT_ONCE:
