@@ -97,7 +97,7 @@ def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: b
     ts = (
         F.when(tt.isNull() | (tt == "VOID"), F.lit(0).cast("bigint"))
         .when(tt.isin(*J.INTEGER_TYPES) | tt.startswith("DECIMAL") | (tt == "DOUBLE"), F.col("_n_timestamp"))
-        .when((tt == "STRING") & F.col("_s_timestamp").rlike(r"^-?[0-9]+$"), F.col("_s_timestamp").try_cast("bigint"))
+        .when((tt == "STRING") & F.col("_s_timestamp").rlike(r"^-?[0-9]+\z"), F.col("_s_timestamp").try_cast("bigint"))
     )
     error = (
         F.when(F.col("_null"), F.lit(ERR_NULL_VALUE))

@@ -65,9 +65,7 @@ OPEN = T.StructType(
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
         T.StructField("count", T.LongType()),
-        T.StructField("emitted", T.BooleanType()),
         T.StructField("touched", T.BooleanType()),
-        T.StructField("final_now", T.BooleanType()),
         T.StructField("evicted", T.BooleanType()),
     ]
 )
@@ -172,40 +170,30 @@ class CountJob:
         self._written.append(("clock", batch_id))
         clock_now = spark.read.schema(CLOCK).parquet(f"{self.state}/clock/batch_id={batch_id}")
 
+        delta = delta.persist()
         merged = (
-            opened.drop("touched", "final_now", "evicted")
+            opened.drop("touched", "evicted")
+            .unionByName(self._returning(spark, delta, opened, clock, batch_id, run))
             .join(delta, [*WINDOW_KEY, *PART], "full_outer")
             .select(
                 *WINDOW_KEY,
                 *PART,
                 (F.coalesce("count", F.lit(0)) + F.coalesce("delta", F.lit(0))).alias("count"),
-                F.coalesce("emitted", F.lit(False)).alias("emitted"),
                 F.col("delta").isNotNull().alias("touched"),
             )
         )
-        # A partition closes a window once its stream time reaches the
-        # window end (plus grace); all partitions together close it for good.
-        closes = F.col("window_end") + F.lit(self.grace_ms) <= F.col("_st")
-        with_clock = merged.join(
-            F.broadcast(clock_now.select(*PART, F.col("stream_time").alias("_st"))), PART, "left"
-        ).withColumn("_closed", F.coalesce(closes, F.lit(False)))
+        # A window that every partition has passed leaves the state.
         min_clock = clock_now.agg(F.min("stream_time")).scalar()
-        closed_everywhere = F.col("window_end") + F.lit(self.grace_ms) <= min_clock
-        flagged = (
-            with_clock.withColumn("_all_closed", F.min(F.col("_closed").cast("int")).over(_by_window()) == 1)
-            .withColumn("final_now", F.col("_all_closed") & ~F.col("emitted"))
-            .withColumn("emitted", F.col("emitted") | F.col("_all_closed"))
-            .withColumn("evicted", F.coalesce(closed_everywhere, F.lit(False)) & F.col("emitted"))
-            .select(*[f.name for f in OPEN.fields])
-        )
+        passed = F.col("window_end") + F.lit(self.grace_ms) <= min_clock
+        flagged = merged.withColumn("evicted", F.coalesce(passed, F.lit(False))).select(*[f.name for f in OPEN.fields])
         write_batch(flagged, f"{self.state}/open", batch_id)
+        delta.unpersist()
         self._written.append(("open", batch_id))
         state_now = spark.read.schema(OPEN).parquet(f"{self.state}/open/batch_id={batch_id}")
 
         totals = state_now.groupBy(*WINDOW_KEY).agg(
             F.sum("count").cast("bigint").alias("count"),
             F.max(F.col("touched").cast("int")).alias("_touched"),
-            F.max(F.col("final_now").cast("int")).alias("_final"),
         )
         updates = totals.where(F.col("_touched") == 1).select(*WINDOW_KEY, "count")
         published = updates.select(
@@ -230,13 +218,63 @@ class CountJob:
             self.output("audit", run),
             batch_id,
         )
-        write_batch(
-            totals.where(F.col("_final") == 1).select(*WINDOW_KEY, "count"), self.output("final", run), batch_id
-        )
         if self.kafka_sink is not None:
             stored.select("key", "value").write.format("kafka").options(**self.kafka_sink.writer_options()).save()
         self._retire(spark, batch_id)
 
+    def _returning(
+        self, spark: SparkSession, delta: DataFrame, opened: DataFrame, clock: DataFrame, batch_id: int, run: int
+    ) -> DataFrame:
+        """Stored totals of windows that had left the state and get clicks again.
+
+        That happens when a partition delivers its first records after the
+        others have moved on. Their totals are read back from the count
+        records of earlier batches, within the hours that return; the rows
+        have no partition.
+        """
+        passed = clock.agg(F.min("stream_time")).first()[0]
+        none = opened.limit(0).drop("touched", "evicted")
+        if passed is None:
+            return none
+        back = delta.where(F.col("window_end") + F.lit(self.grace_ms) <= passed).select(*WINDOW_KEY).distinct()
+        back = back.join(opened.select(*WINDOW_KEY), WINDOW_KEY, "left_anti")
+        first, last = back.agg(F.min("window_start"), F.max("window_start")).first()
+        folder = self.output("counts", run)
+        if first is None or not storage.exists(spark, folder):
+            return none
+        earlier = spark.read.option("basePath", folder).parquet(folder).where(
+            (F.col("batch_id") < batch_id) & F.col("window_start").between(first, last)
+        )
+        totals = earlier.groupBy(*WINDOW_KEY).agg(F.max("count").alias("count"))
+        return totals.join(back, WINDOW_KEY, "left_semi").select(
+            *WINDOW_KEY,
+            F.lit(None).cast("string").alias("topic"),
+            F.lit(None).cast("int").alias("partition"),
+            "count",
+        )
+
+    def close(self, spark: SparkSession) -> None:
+        """At the end of the input, write the final counts: those of windows
+        that every partition with a counted click in them has passed. Each
+        window is written once, however often the job stops and goes on."""
+        ids = storage.batch_ids(spark, f"{self.state}/open")
+        run = storage.run_id(spark, self.checkpoint)
+        folder = self.output("final", run)
+        written = storage.batch_ids(spark, folder)
+        if not ids or ids[-1] in written:
+            return
+        clock = self._snapshot(spark, "clock", CLOCK, ids[-1] + 1).select(*PART, "stream_time")
+        still_open = (
+            self.open_state(spark)
+            .join(F.broadcast(clock), PART)
+            .where(F.col("window_end") + F.lit(self.grace_ms) > F.col("stream_time"))
+        )
+        counts = self.changelog(spark).where(F.col("run_id") == run).groupBy(*WINDOW_KEY).agg(F.max("count").alias("count"))
+        final = counts.join(still_open, WINDOW_KEY, "left_anti")
+        if written:
+            final = final.join(spark.read.parquet(folder), WINDOW_KEY, "left_anti")
+        write_batch(final, folder, ids[-1])
+
     # ------------------------------------------------------------ running
 
     def start(
@@ -266,6 +304,7 @@ class CountJob:
         """Process everything available, then stop cleanly."""
         q = self.start(spark, source, "availableNow", max_files_per_trigger)
         q.awaitTermination()
+        self.close(spark)
 
     # ------------------------------------------------------------ reading the outputs
 
@@ -297,12 +336,6 @@ class CountJob:
         return spark.read.schema(OPEN).parquet(f"{self.state}/open/batch_id={ids[-1]}").where(~F.col("evicted"))
 
 
-def _by_window():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*WINDOW_KEY)
-
-
 def _read_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """Read a run/batch-partitioned output folder (empty when absent)."""
     if not storage.exists(spark, folder):

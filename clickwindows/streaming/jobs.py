@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwindows.operators.decode import decode_clicks, encode_clicks
@@ -128,43 +127,25 @@ def watermark_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- record landing
 
 
-LANDED = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("high_offset", T.LongType()),
-    ]
-)
-
-
 def land_batch(records: DataFrame, batch_id: int, root: str) -> None:
-    """Append one micro-batch of records to the landed table, dropping
-    copies inside the batch and records at or below their partition's
-    landed high-water mark (re-deliveries). Idempotent per batch id."""
+    """Append one micro-batch of records to the landed table, without copies
+    inside the batch and records that an earlier batch landed.
+
+    Records are told apart by topic, partition and offset, in whatever order
+    they arrive. Of the landed table only the offsets that the batch spans are
+    read. Running a batch again replaces its own output.
+    """
     spark = records.sparkSession
-    folder = f"{root}/state/landed"
-    ids = [i for i in storage.batch_ids(spark, folder) if i < batch_id]
-    if ids:
-        marks = spark.read.schema(LANDED).parquet(f"{folder}/batch_id={ids[-1]}")
-    else:
-        marks = spark.createDataFrame([], LANDED)
-    # One row per topic partition: a bounded broadcast.
-    fresh = (
-        records.dropDuplicates(["topic", "partition", "offset"])
-        .join(F.broadcast(marks), PART, "left")
-        .where(F.col("high_offset").isNull() | (F.col("offset") > F.col("high_offset")))
-        .select(
-            "topic", "partition", "offset", "key", "value", F.unix_millis("timestamp").alias("record_ms")
-        )
+    fresh = records.dropDuplicates([*PART, "offset"]).select(
+        *PART, "offset", "key", "value", F.unix_millis("timestamp").alias("record_ms")
     )
+    if any(i < batch_id for i in storage.batch_ids(spark, f"{root}/landed")):
+        low, high = records.agg(F.min("offset"), F.max("offset")).first()
+        landed = spark.read.parquet(f"{root}/landed").where(
+            (F.col("batch_id") < batch_id) & F.col("offset").between(low, high)
+        )
+        fresh = fresh.join(landed.select(*PART, "offset"), [*PART, "offset"], "left_anti")
     write_batch(fresh, f"{root}/landed", batch_id)
-    landed = spark.read.parquet(f"{root}/landed/batch_id={batch_id}")
-    new_marks = (
-        marks.unionByName(landed.groupBy(*PART).agg(F.max("offset").alias("high_offset")))
-        .groupBy(*PART)
-        .agg(F.max("high_offset").alias("high_offset"))
-    )
-    write_batch(new_marks, folder, batch_id)
 
 
 def start_landing(

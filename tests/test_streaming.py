@@ -129,6 +129,36 @@ def test_any_batching_gives_the_batch_counts(spark, seed):
         by_key[r["key"]] = r["count"]
 
 
+@pytest.mark.parametrize("files", [1, 2, None])
+def test_partitions_that_arrive_one_after_another(spark, files):
+    rng = random.Random(7)
+    rows = [record(p, o, rng.choice("AB"), o * 900 + rng.choice([0, 50, 400])) for p in range(4) for o in range(40)]
+    topic, job = Topic(spark), new_job()
+    for p in (1, 0, 3, 2):
+        topic.deliver([r for r in rows if r[3] == p])
+    job.run(spark, topic.path, max_files_per_trigger=files)
+    marked = L.mark_late(valid_clicks(decode_clicks(spark.createDataFrame(rows, RECORD))))
+    exp = {(r["seller_id"], r["window_start"]): r["count"] for r in L.windowed_counts(L.counted(marked)).collect()}
+    assert counts(job, spark) == exp
+    seen = {}
+    for r in sorted(job.changelog(spark).collect(), key=lambda r: r["batch_id"]):
+        assert r["count"] > seen.get(r["key"], 0)
+        seen[r["key"]] = r["count"]
+    final = job.final_counts(spark).collect()
+    last = max(r[5] for r in rows).timestamp() * 1000
+    assert len(final) == len({(r["seller_id"], r["window_start"]) for r in final}) > 0
+    assert all(exp[r["seller_id"], r["window_start"]] == r["count"] and r["window_end"] <= last for r in final)
+
+
+def test_landing_takes_records_in_any_order(spark):
+    topic = Topic(spark)
+    for offsets in ([5, 9], [1, 5, 7], [0, 9]):
+        topic.deliver([record(0, o, "A", 1000) for o in offsets])
+    root = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    S.start_landing(spark, topic.path, root, max_files_per_trigger=1).awaitTermination()
+    assert sorted(r["offset"] for r in S.landed_records(spark, root).collect()) == [0, 1, 5, 7, 9]
+
+
 def test_bad_records_quarantined_not_counted(spark):
     topic, job = Topic(spark), new_job()
     topic.deliver([
