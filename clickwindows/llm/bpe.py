@@ -30,9 +30,9 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 #: A worker remembers the encodings of the first words it meets, up to so many:
 #: frequent words come early.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: Texts are taken together up to about so many characters.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 500_000
 NEVER = np.iinfo(np.int64).max
 
 

@@ -66,12 +66,17 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Da
     )
 
 
-def _running(rows: DataFrame, bucket: str, order: list[str | Column], sums: dict[str, str]) -> DataFrame:
+def _running(
+    rows: DataFrame, bucket: str, order: list[str | Column], sums: dict[str, str], facts: DataFrame | None = None
+) -> DataFrame:
     """Adds, per key, the sums over all rows before each row in the order of
-    (bucket, order). Buckets are summed apart, so a key with many rows is split."""
+    (bucket, order), and the key's `facts`. Buckets are summed apart, so a key
+    with many rows is split."""
     totals = rows.groupBy("key", bucket).agg(*(F.sum(v).alias(f"{n}_of") for n, v in sums.items()))
     earlier = Window.partitionBy("key").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     base = totals.select("key", bucket, *(F.coalesce(F.sum(f"{n}_of").over(earlier), F.lit(0)).alias(f"{n}_base") for n in sums))
+    if facts is not None:
+        base = base.join(facts, "key")
     inside = Window.partitionBy("key", bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumns({n: F.coalesce(F.sum(v).over(inside), F.lit(0)) for n, v in sums.items()})
@@ -121,10 +126,10 @@ def _sized(docs: DataFrame, *more: str | Column) -> DataFrame:
     )
 
 
-def _placed(sized: DataFrame, buckets: int) -> DataFrame:
+def _placed(sized: DataFrame, buckets: int, facts: DataFrame | None = None) -> DataFrame:
     """Each document's start in its source's shuffled stream, and its number there."""
     rows = sized.withColumn("bucket", F.pmod(F.xxhash64("place"), F.lit(buckets)))
-    return _running(rows, "bucket", ["place", "size", "doc_id"], {"start": "size", "number": "one"})
+    return _running(rows, "bucket", ["place", "size", "doc_id"], {"start": "size", "number": "one"}, facts)
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
@@ -146,8 +151,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     per_source = targets.drop("source").join(blocks, "key", "left")
     begin = F.col("start") + F.col("repeat") * F.col("source_size")
     rows = (
-        _placed(sized, buckets)
-        .join(per_source, "key")
+        _placed(sized, buckets, per_source)
         .withColumn("repeat", repeats)
         .withColumns({"begin": begin, "end": F.least(begin + F.col("size"), F.round("target").cast("long"))})
         .where("end > begin OR repeat = 0")
