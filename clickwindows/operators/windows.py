@@ -105,24 +105,39 @@ def session_counts(
     gap_ms: int,
     key: str = "seller_id",
     time_col: str = "record_ms",
+    split_ms: int = 300_000,
 ) -> DataFrame:
     """Sessions per key: a new session starts when a row comes more than
     ``gap_ms`` after the previous one (exactly ``gap_ms`` stays in).
 
-    Uses Spark's session windows, which merge sessions inside each map task
-    before the shuffle. Spark merges windows that touch, so a click exactly
-    ``gap_ms`` after the previous one joins its session.
+    Sessions are built per key and stretch of ``split_ms``, so a busy key's
+    rows spread over many tasks. Then the parts, of which a key has few, are
+    joined where the next one starts within the gap. Spark merges session
+    windows that touch, so a click exactly ``gap_ms`` after the previous one
+    joins its session.
     """
     ts = F.timestamp_millis(F.col(time_col))
-    return (
+    parts = (
         df.where(F.col(key).isNotNull())
-        .groupBy(key, F.session_window(ts, f"{gap_ms} milliseconds").alias("_s"))
+        .groupBy(key, floor_to(F.col(time_col), split_ms).alias("_part"), F.session_window(ts, f"{gap_ms} milliseconds").alias("_s"))
         .agg(
             F.min(time_col).alias("session_start"),
             F.max(time_col).alias("session_end"),
             F.count(F.lit(1)).alias("count"),
         )
-        .drop("_s")
+    )
+    order = Window.partitionBy(key).orderBy("session_start")
+    joins = F.col("session_start") - F.lag("session_end").over(order) <= gap_ms
+    return (
+        parts.withColumn("_first", F.when(joins, 0).otherwise(1))
+        .withColumn("_nth", F.sum("_first").over(order))
+        .groupBy(key, "_nth")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("count").alias("count"),
+        )
+        .drop("_nth")
     )
 
 
