@@ -48,6 +48,15 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def number_text(text: Column, field: str) -> Column:
+    """A number of a flat JSON object as it is written in ``text`` (``7.50``,
+    ``1e3``), from the first object and the last repeat of its key; null if the
+    key is not found in plain letters."""
+    first_object = F.regexp_extract(text, r'(?s)^\s*+\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+', 0)
+    number = F.regexp_extract(first_object, rf'(?s)^.*"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.nullif(number, F.lit(""))
+
+
 def is_integer(v: Column) -> Column:
     return v.isNotNull() & json_type(v).isin(*INTEGER_TYPES) & v.try_cast("bigint").isNotNull()
 

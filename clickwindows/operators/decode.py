@@ -64,6 +64,7 @@ def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: b
         F.unix_millis("timestamp").alias("record_ms"),
         F.col("key").cast("string").alias("key"),
         F.col("value").isNull().alias("_null"),
+        text.alias("_text"),
         F.is_valid_utf8(text).alias("_utf8"),
         J.parse_object(text, CLICK_FIELDS).alias("_p"),
         J.object_keys(text).alias("_keys"),
@@ -77,6 +78,7 @@ def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: b
         "record_ms",
         "key",
         "_null",
+        "_text",
         "_keys",
         (F.col("_utf8") & J.is_object(p)).alias("_object"),
         *[J.json_type(p[f]).alias(f"_t_{f}") for f in CLICK_FIELDS],
@@ -91,7 +93,13 @@ def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: b
         return t(f).startswith("OBJECT") | t(f).startswith("ARRAY")
 
     def text_of(f):
-        return F.when(t(f) == "VOID", F.lit(None)).otherwise(F.col(f"_s_{f}"))
+        # Parsed fractions and very large numbers lose their spelling.
+        written = F.coalesce(J.number_text(F.col("_text"), f), F.col(f"_s_{f}"))
+        return (
+            F.when(t(f) == "VOID", F.lit(None))
+            .when(t(f).startswith("DECIMAL") | (t(f) == "DOUBLE"), written)
+            .otherwise(F.col(f"_s_{f}"))
+        )
 
     tt = t("timestamp")
     ts = (

@@ -7,17 +7,28 @@ the folder of their batch id, so a retried micro-batch replaces its own output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwindows.sources.records import KafkaTopic
 
 
+TOPIC_PARTITIONS = 3
+
+
 def as_records(
-    df: DataFrame, key: Column | str, value: Column | str, topic: str, keep: list[str] | None = None
+    df: DataFrame,
+    key: Column | str,
+    value: Column | str,
+    topic: str,
+    keep: list[str] | None = None,
+    first_offset: int = 0,
 ) -> DataFrame:
     """String key/value rows in the record layout (binary key and value).
 
+    Records with the same key share a partition; those without one are spread
+    by their value. Offsets are unique from ``first_offset`` on and rise within
+    a task, with gaps between tasks, so no rows are gathered to number them.
     ``keep`` names columns of ``df`` to carry along (a folder sink keeps
     them; Kafka ignores them)."""
     k = F.col(key) if isinstance(key, str) else key
@@ -26,11 +37,25 @@ def as_records(
         k.cast("binary").alias("key"),
         v.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
+        F.pmod(F.xxhash64(F.coalesce(k.cast("binary"), v.cast("binary"))), F.lit(TOPIC_PARTITIONS))
+        .cast("int")
+        .alias("partition"),
+        (F.monotonically_increasing_id() + F.lit(first_offset)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         *(keep or []),
     )
 
 
+def next_offset(spark: SparkSession, folder: str, before_batch: int | None = None) -> int:
+    """The first offset above all records of a folder topic, or of its batches
+    before ``before_batch``."""
+    stored = spark.read.parquet(folder)
+    if before_batch is not None:
+        stored = stored.where(F.col("batch_id") < before_batch)
+    last = stored.agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def write_records(df: DataFrame, sink: str | KafkaTopic, mode: str = "overwrite") -> None:
     """Write key/value records to a Kafka topic or a Parquet folder.
 

@@ -18,7 +18,7 @@ from clickwindows.operators.decode import decode_clicks, encode_clicks
 from clickwindows.schemas import CLICK_TOPIC, WINDOW_MS
 from clickwindows.session import new_work_dir
 from clickwindows.sources.records import KafkaTopic, _stream_glob, read_records, table_path
-from clickwindows.sources.sinks import write_batch
+from clickwindows.sources.sinks import as_records, next_offset, write_batch
 from clickwindows.streaming import storage
 from clickwindows.streaming.count_job import CountJob
 
@@ -188,19 +188,19 @@ def start_outbox_relay(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     outbox = reader.parquet(_stream_glob(spark, outbox_path)).dropDuplicates(["click_id"])
-    records = encode_clicks(outbox).select(
-        "click_id",
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        F.lit(CLICK_TOPIC).alias("topic"),
-        F.current_timestamp().alias("timestamp"),
-    )
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        start = next_offset(rows.sparkSession, out, before_batch=batch_id) if batch_id else 0
+        write_batch(as_records(rows, "key", "value", CLICK_TOPIC, keep=["click_id"], first_offset=start), out, batch_id)
+
     return (
-        records.writeStream.format("parquet")
+        encode_clicks(outbox)
+        .select("click_id", "key", "value")
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(out)
+        .start()
     )
 
 

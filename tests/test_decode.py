@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from clickwindows.operators.decode import decode_clicks, encode_clicks, land_clicks
 from clickwindows.schemas import RECORD
 from clickwindows.plans import batch as B
+from clickwindows.sources.records import read_records
+from clickwindows.streaming.jobs import start_outbox_relay
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 11, 26, 16, 41, 15, tzinfo=UTC)
@@ -23,6 +25,9 @@ CASES = [
     (b'{"seller_id":"A"}', None, ("A", None, 0, None)),
     (b'{"seller_id":7}', None, ("7", None, 0, None)),
     (b'{"seller_id":true}', None, ("true", None, 0, None)),
+    (b'{"seller_id":7.50,"ad_id":1e3,"page_url":1.0}', None, ("7.50", "1e3", 0, "1.0")),
+    (b'{"seller_id":' + b"12345" * 10 + b"}", None, ("12345" * 10, None, 0, None)),
+    (b'{"page_url":"} \\"seller_id\\":9.10","seller_id":1.10,"seller_id": 2.20} {"seller_id":3.30}', None, ("2.20", None, 0, '} "seller_id":9.10')),
     (b'{"seller_id":"A","timestamp":"12"}', None, ("A", None, 12, None)),
     (b'{"seller_id":"A","timestamp":1.9}', None, ("A", None, 1, None)),
     (b'{"seller_id":"A","timestamp":-1.9}', None, ("A", None, -1, None)),
@@ -141,3 +146,25 @@ def test_landing_is_idempotent(spark, folder, model_records, tmp_path):
     assert Counter(r["error"] for r in quarantine) == Counter(m["error"] for m in model_records if m["error"])
     raw = {(m["partition"], m["offset"]): m["value"] for m in model_records}
     assert all(r["value"] == raw[(r["partition"], r["offset"])] for r in quarantine)
+
+
+def test_landing_an_empty_topic(spark, tmp_path):
+    spark.createDataFrame([], RECORD).write.parquet(f"{tmp_path}/click_records.parquet")
+    assert B.land_valid_clicks(spark, str(tmp_path), f"{tmp_path}/out").count() == 0
+    assert B.landed_table(spark, f"{tmp_path}/out", "quarantine").count() == 0
+
+
+def test_published_clicks_can_be_read_back(spark, folder, tmp_path):
+    sent = B.publish_clicks(spark, folder, f"{tmp_path}/topic").count()
+    landed = land_clicks(read_records(spark, f"{tmp_path}/topic"))
+    assert landed.where("error IS NULL").count() == sent
+    assert landed.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("key IS NOT NULL AND n > 1").count() == 0
+
+
+def test_relayed_clicks_have_their_own_offsets(spark, tmp_path):
+    rows = [(i, f"s{i % 3}", "a", i, "/p") for i in range(40)]
+    clicks = spark.createDataFrame(rows, "click_id long, seller_id string, ad_id string, timestamp long, page_url string")
+    clicks.repartition(4).write.parquet(f"{tmp_path}/outbox")
+    relay = start_outbox_relay(spark, f"{tmp_path}/outbox", f"{tmp_path}/topic", f"{tmp_path}/state", max_files_per_trigger=1)
+    relay.awaitTermination()
+    assert land_clicks(read_records(spark, f"{tmp_path}/topic")).count() == 40
