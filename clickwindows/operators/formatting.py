@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwindows.functions import json_codec as J
@@ -15,10 +15,15 @@ def format_counts(counts: DataFrame) -> DataFrame:
     key = ``<seller_id>@<window_start>``; value = {"seller_id", "count",
     "window_start", "window_end"} as compact JSON with the seller escaped.
     """
-    return counts.select(
+    return counts.select(*count_record())
+
+
+def count_record() -> list[Column]:
+    """The key and value columns of a count record."""
+    return [
         J.count_key(F.col("seller_id"), F.col("window_start")).alias("key"),
         J.count_json(F.col("seller_id"), F.col("count"), F.col("window_start"), F.col("window_end")).alias("value"),
-    )
+    ]
 
 
 def audit_line(seller_id, count, window_start, window_end):

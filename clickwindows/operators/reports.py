@@ -156,9 +156,11 @@ def key_mismatch(clicks: DataFrame) -> DataFrame:
 
 def payload_skew(clicks: DataFrame, far_ms: int = 60_000) -> DataFrame:
     """Per seller: record time minus payload time, for clicks with a payload
-    time (0 means none)."""
+    time (0 means none). A difference too large for a bigint counts as the
+    largest bigint."""
     has_ts = F.col("timestamp") != 0
-    skew = F.when(has_ts, F.col("record_ms") - F.col("timestamp"))
+    # Record times are not negative, so a difference can only be too large.
+    skew = F.when(has_ts, F.coalesce(F.try_subtract("record_ms", "timestamp"), F.lit((1 << 63) - 1)))
     return (
         clicks.where(F.col("seller_id").isNotNull())
         .groupBy("seller_id")
@@ -168,7 +170,7 @@ def payload_skew(clicks: DataFrame, far_ms: int = 60_000) -> DataFrame:
             F.min(skew).alias("min_skew"),
             F.max(skew).alias("max_skew"),
             F.avg(skew).alias("avg_skew"),
-            F.count(F.when(F.abs(skew) > far_ms, 1)).alias("far"),
+            F.count(F.when((skew > far_ms) | (skew < -far_ms), 1)).alias("far"),
         )
     )
 

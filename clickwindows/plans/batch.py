@@ -25,7 +25,7 @@ from clickwindows.operators.decode import (
     land_clicks,
     valid_clicks,
 )
-from clickwindows.operators.formatting import audit_lines, format_counts
+from clickwindows.operators.formatting import audit_lines, count_record, format_counts
 from clickwindows.operators.windows import (
     assign_windows,
     count_by_window,
@@ -37,7 +37,7 @@ from clickwindows.operators.windows import (
 from clickwindows.schemas import CLICK_TOPIC, COUNT_GROUP, COUNT_TOPIC
 from clickwindows.session import checkpoint_root, new_work_dir
 from clickwindows.sources.records import distinct_records, read_records, table_path
-from clickwindows.sources.sinks import as_records, write_records, write_table
+from clickwindows.sources.sinks import as_records, next_offset, write_records, write_table
 
 SELLER_WINDOW = ["seller_id", "window_start", "window_end", "count"]
 REPLAY_FROM_MS = 1748851800000  # 2025-06-02T08:10:00Z
@@ -139,9 +139,16 @@ def land_valid_clicks(spark: SparkSession, folder: str, out_dir: str | None = No
     )
 
 
+LANDED = (
+    "topic string, partition int, offset long, record_ms long, key string, seller_id string, "
+    "ad_id string, timestamp long, page_url string, value binary, error string"
+)
+
+
 def landed_table(spark: SparkSession, out: str, table: str) -> DataFrame:
     """One of the landed tables: ``clicks`` or ``quarantine``."""
-    return spark.read.parquet(f"{out}/table={table}")
+    schema = f"{LANDED}, table string"
+    return spark.read.schema(schema).parquet(out).where(F.col("table") == table).drop("table")
 
 
 def encode_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,6 +409,36 @@ def materialize_count_table(spark: SparkSession, folder: str, out_dir: str | Non
     return spark.read.parquet(f"{out}/counts")
 
 
+def refresh_count_table(
+    spark: SparkSession, folder: str, out_dir: str | None = None, t_ms: int = REPLAY_FROM_MS
+) -> DataFrame:
+    """Load the count topic up to a time, then bring the kept table up to date
+    from the later records only. Returns the rows that the refresh changed.
+
+    The kept state holds the standing record of every key, so a deleted key
+    does not return with an older record.
+    """
+    out = out_dir or new_work_dir(spark, "kept-counts")
+    records = count_records(spark, folder)
+    # One start per topic partition, as a filter that reaches the scan.
+    starts = O.offsets_for_time(records, t_ms).where("offset IS NOT NULL").collect()
+    later = F.lit(False)
+    for s in starts:
+        later = later | ((F.col("partition") == s["partition"]) & (F.col("offset") >= s["offset"]))
+    later = F.coalesce(later, F.lit(False))
+    write_table(CT.standing_records(CT.decode_counts(records.where(~later))), f"{out}/loaded")
+    loaded = spark.read.parquet(f"{out}/loaded")
+    write_table(CT.refresh(loaded, CT.decode_counts(records.where(later))), f"{out}/refreshed")
+    refreshed = spark.read.parquet(f"{out}/refreshed")
+    return CT.table_changes(CT.split_standing(loaded)[0], CT.split_standing(refreshed)[0])
+
+
+def current_seller_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every seller's newest window count, read from the kept count table."""
+    table = materialize_count_table(spark, folder)
+    return CT.newest_windows(table).select("key", "seller_id", "count", "window_start", "window_end")
+
+
 def published_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The standing count table, without writing it."""
     return CT.materialize(decoded_count_records(spark, folder))[0]
@@ -532,6 +569,33 @@ def click_count_backfill(spark: SparkSession, folder: str, out_dir: str | None =
     )
 
 
+def late_count_corrections(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the published counts of windows that lost late clicks.
+
+    The counts go to the count topic first, then a record with the full count
+    for every window with a late click. Returns these with both counts.
+    """
+    out = out_dir or new_work_dir(spark, "corrections")
+    counts = marked_clicks(spark, folder).groupBy("seller_id", "window_start").agg(
+        F.max("window_end").alias("window_end"),
+        F.count(F.lit(1)).alias("full"),
+        F.count(F.when(~F.col("late"), 1)).alias("in_time"),
+    )
+    write_table(counts, f"{out}/window_counts")
+    stored = spark.read.parquet(f"{out}/window_counts")
+    published = format_counts(stored.where("in_time > 0").withColumn("count", F.col("in_time")))
+    write_records(as_records(published, "key", "value", COUNT_TOPIC), f"{out}/counts")
+    late = stored.where("full > in_time").withColumn("count", F.col("full"))
+    corrections = late.select(
+        *count_record(),
+        F.when(F.col("in_time") > 0, F.col("in_time")).alias("old_count"),
+        F.col("full").alias("new_count"),
+    )
+    start = next_offset(spark, f"{out}/counts")
+    write_records(as_records(corrections, "key", "value", COUNT_TOPIC, first_offset=start), f"{out}/counts", "append")
+    return corrections
+
+
 def click_count_audit_log(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The count job with its audit branch.
 

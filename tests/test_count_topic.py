@@ -10,8 +10,10 @@ import model
 import pyarrow.parquet as pq
 import pytest
 
+from clickwindows.operators.count_topic import compact
 from clickwindows.plans import batch as B
 from clickwindows.plans.sql import names, reference_sql
+from clickwindows.sources.records import read_records
 
 
 def count_records(folder):
@@ -181,3 +183,39 @@ def test_count_topic_lag(spark, folder):
     }
     got = {r["key"]: (r["delay_ms"], r["updates"]) for r in B.count_topic_lag(spark, folder).collect()}
     assert got == exp
+
+
+def test_refresh_reports_the_changed_rows(spark, folder):
+    recs = count_records(folder)
+    cut = {}
+    for r in recs:
+        if r["timestamp"].timestamp() * 1000 >= B.REPLAY_FROM_MS:
+            cut[r["partition"]] = min(r["offset"], cut.get(r["partition"], r["offset"]))
+    early = [r for r in recs if r["offset"] < cut.get(r["partition"], float("inf"))]
+    table = lambda rows: {k: r["decoded"] for k, r in standing(rows).items() if r["value"] is not None and r["decoded"]}
+    old, new = table(early), table(recs)
+    exp = {
+        k: ("insert" if k not in old else "delete" if k not in new else "update", old.get(k, (0, None))[1], new.get(k, (0, None))[1])
+        for k in old.keys() | new.keys()
+        if old.get(k) != new.get(k)
+    }
+    got = B.refresh_count_table(spark, folder).collect()
+    assert {r["key"]: (r["change"], r["old_count"], r["new_count"]) for r in got} == exp
+    assert len(got) == len(exp)
+
+
+def test_current_seller_counts(spark, folder):
+    rows = [(k, *r["decoded"]) for k, r in standing(count_records(folder)).items() if r["value"] is not None and r["decoded"]]
+    newest = defaultdict(lambda: model.LONG_MIN)
+    for _, seller, _, start, _ in rows:
+        newest[seller] = max(newest[seller], start)
+    got = sorted(tuple(r) for r in B.current_seller_counts(spark, folder).collect())
+    assert got == sorted(r for r in rows if r[3] == newest[r[1]])
+
+
+def test_corrections_complete_the_count_topic(spark, folder, tmp_path):
+    corrections = B.late_count_corrections(spark, folder, str(tmp_path)).collect()
+    assert sum(r["new_count"] - (r["old_count"] or 0) for r in corrections) == B.late_events(spark, folder).count()
+    topic = compact(read_records(spark, f"{tmp_path}/counts"))
+    got = {(r["key"], r["value"].decode()) for r in topic.collect()}
+    assert got == {tuple(r) for r in B.format_counts_job(spark, folder).collect()}

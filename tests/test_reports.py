@@ -288,3 +288,22 @@ def test_late_clicks_by_seller(spark, folder, model_records):
         (s,): (len(rs), len({r["window_start"] for r in rs}), max(r["stream_time"] - r["record_ms"] for r in rs))
         for s, rs in by.items()
     }
+
+
+def test_sessions_across_stretches(spark):
+    from clickwindows.operators.windows import session_counts
+
+    # One click each 30 s for over two hours is one session; 30.001 s later comes another.
+    times = [i * 30_000 for i in range(250)]
+    rows = [("A", t) for t in [*times, times[-1] + 30_001]]
+    got = session_counts(spark.createDataFrame(rows, "seller_id string, record_ms bigint"), 30_000)
+    expected = {(0, times[-1], 250), (times[-1] + 30_001, times[-1] + 30_001, 1)}
+    assert {(r["session_start"], r["session_end"], r["count"]) for r in got.collect()} == expected
+
+
+def test_payload_skew_of_extreme_times(spark):
+    from clickwindows.operators.reports import payload_skew
+
+    rows = [("A", 10, -(1 << 63)), ("B", 10, (1 << 63) - 1)]
+    got = payload_skew(spark.createDataFrame(rows, "seller_id string, record_ms long, timestamp long")).collect()
+    assert {r["seller_id"]: (r["max_skew"], r["far"]) for r in got} == {"A": ((1 << 63) - 1, 1), "B": (11 - (1 << 63), 1)}
