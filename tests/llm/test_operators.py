@@ -93,6 +93,21 @@ def test_near_duplicate_classes(docs, texts):
     assert similarity.one_of_each(docs.union(docs)).count() == len(set(expected.values()))
 
 
+@pytest.mark.parametrize("block_runs", [similarity.BLOCK_RUNS, 60_000])
+def test_copies_that_are_only_like_their_original_are_one_class(spark, monkeypatch, block_runs):
+    monkeypatch.setattr(similarity, "BLOCK_RUNS", block_runs)
+    rng = random.Random(8)
+    original = words(rng, 300).split()
+    copies = [original]
+    for i in range(1000):
+        copy = list(original)
+        for at in rng.sample(range(4, 296), 5):
+            copy[at] = f"edit{i}x{at}"
+        copies.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(copies)], "doc_id long, text string")
+    assert {r.class_id for r in similarity.near_duplicate_classes(docs).collect()} == {0}
+
+
 def test_mix_reaches_its_targets(spark, docs, folder):
     rows = mixing.taken_words(spark, folder).collect()
     assert len(rows) == docs.count()
