@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from clickwindows.llm.tables import read
 
-COMPONENTS = 16
+COMPONENTS = 64
 #: Components worked out together; more make code that the JVM does not compile.
 PART = 16
 TERM_WORDS = 5
@@ -79,7 +79,7 @@ def _constants(values: Iterable[float], kind: str) -> Column:
 
 
 def _draws() -> list[Column]:
-    """For each component of a part the smallest draw of all terms, with a mark of its winner.
+    """For each component of the row's part the smallest draw of all terms, with a mark of its winner.
 
     With r and c from gamma(2, 1) and b uniform, a term of weight w draws
     ln c - r (t - b + 1), where t = floor(ln w / r + b); the winner is the pair
@@ -92,7 +92,7 @@ def _draws() -> list[Column]:
     c_table = _constants(map(math.log, quantiles), "double")
     out = []
     for k in range(PART):
-        h = F.xxhash64(F.shiftright("term", WEIGHT_BITS), F.lit(k))
+        h = F.xxhash64(F.shiftright("term", WEIGHT_BITS), F.col("part") + k)
         r = F.get(r_table, h.bitwiseAND(size - 1).cast("int"))
         c = F.get(c_table, F.shiftright(h, TABLE_BITS).bitwiseAND(size - 1).cast("int"))
         b = F.shiftrightunsigned(h, 2 * TABLE_BITS) * (0.5 ** (64 - 2 * TABLE_BITS))
@@ -110,12 +110,15 @@ def add_fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> D
     `keys` tell the rows apart. If the table is already dealt out by some of
     them, nothing is moved again. Null counts as empty.
     """
-    exploded = texts.select(*keys, F.explode(terms(F.coalesce(text, F.lit("")))).alias("term"))
+    parts = F.explode(F.array(*map(F.lit, range(0, COMPONENTS, PART)))).alias("part")
+    exploded = texts.select(*keys, F.explode(terms(F.coalesce(text, F.lit("")))).alias("term")).select("*", parts)
     weight = F.col("term").bitwiseAND((1 << WEIGHT_BITS) - 1)
-    weighted = exploded.select(*keys, "term", F.when(weight > 1, F.ln(weight)).otherwise(0.0).alias("log_weight"))
-    least = weighted.groupBy(*keys).agg(*_draws())
+    weighted = exploded.select(*keys, "part", "term", F.when(weight > 1, F.ln(weight)).otherwise(0.0).alias("log_weight"))
+    least = weighted.groupBy(*keys, "part").agg(*_draws())
     digits = (F.lpad(F.hex(F.col(f"c{k}").bitwiseAND((1 << 4 * DIGITS) - 1)), DIGITS, "0") for k in range(PART))
-    return least.select(*keys, F.lower(F.concat(*digits)).alias("fingerprint"))
+    pieces = least.select(*keys, F.struct("part", F.lower(F.concat(*digits)).alias("digits")).alias("piece"))
+    whole = F.array_join(F.sort_array(F.collect_list("piece")).getField("digits"), "")
+    return pieces.groupBy(*keys).agg(whole.alias("fingerprint"))
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:

@@ -151,6 +151,18 @@ def test_fingerprints_estimate_the_similarity(spark, folder, texts):
     assert rows[0].fingerprint == rows[30].fingerprint  # a copy
 
 
+def test_fingerprints_tell_similarities_closely(spark):
+    rng = random.Random(6)
+    pairs = []
+    for i in range(200):
+        text = [f"w{i}x{rng.random()}" for _ in range(184)]
+        pairs.append((i, " ".join(text), " ".join([*text[:164], *(f"{w}y" for w in text[164:])])))
+    table = spark.createDataFrame(pairs, "id long, a string, b string")
+    a, b = (fingerprints.add_fingerprints(table, ["id"], c).withColumnRenamed("fingerprint", c) for c in "ab")
+    found = [r.alike for r in a.join(b, "id").select(fingerprints.likeness("a", "b").alias("alike")).collect()]
+    assert np.sqrt(np.mean((np.array(found) - 160 / 200) ** 2)) < 0.07
+
+
 def test_quality_learns_what_labels_mark(spark):
     rng = random.Random(5)
     texts = [words(rng, 60) if i % 3 else " ".join(f"{w}!!" for w in words(rng, 60).upper().split()) for i in range(600)]
