@@ -214,20 +214,22 @@ def test_url_rules_and_reputation(spark):
     assert {got[i][3] for i, u in rows if u == bad} == {"block"} and {got[i][3] for i, u in rows if u == good} == {"allow"}
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize(("n", "blocks"), [(400, neighbours.LEAST_BLOCKS), (2000, 1)])
+def test_nearest_vectors(spark, monkeypatch, n, blocks):
+    monkeypatch.setattr(neighbours, "LEAST_BLOCKS", blocks)
     rng = np.random.default_rng(1)
-    x = rng.standard_normal((400, 16)).astype(np.float32)
+    x = rng.standard_normal((n, 16)).astype(np.float32)
     x[50:60] = x[0]
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16)]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(n + 500, None), (n + 501, [0.0] * 16), (n + 502, [float("nan")] * 16), (n + 503, [None] * 16)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5).collect()
     u = x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None]
     hits = 0
-    for q in range(0, 400, 50):
+    for q in range(0, n, 50):
         score = np.round(u @ u[q], 12)
-        best = [i for i in np.lexsort((np.arange(400), -score)) if i != q][:5]
+        best = [i for i in np.lexsort((np.arange(n), -score)) if i != q][:5]
         hits += len({r.vec_id for r in found if r.query_id == q} & set(best))
-    assert hits >= 0.95 * 40
+    assert hits >= 0.95 * n / 10
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 0] == [50, 51, 52, 53, 54]
 
 
