@@ -161,6 +161,7 @@ def fit(counts: DataFrame) -> DataFrame:
         left = F.col("n") - 1 - F.col("off_without") + (F.col("freed") - F.col("off") + F.col("off_without")) * below
         q = F.when(F.col("total") == 1, below).otherwise(F.try_divide(left, F.col("total") - 1))
         smoothed = rows.join(contexts, ["lang", "context"]).join(lower, ["lang", "shorter"]).select("lang", "ngram", p.alias("p"), q.alias("q"))
+        smoothed = smoothed.checkpoint()  # a plan for each level, not one of them all
         lower = smoothed.select("lang", F.col("ngram").alias("shorter"), F.col("p").alias("lower_p"), F.col("q").alias("lower_q"))
     return smoothed.select("lang", "ngram", F.ln("q").cast("float").alias("log_p"))
 
@@ -178,8 +179,21 @@ class SortedNgrams:
 
 def _sorted_ngrams(model: DataFrame) -> SortedNgrams:
     """The arrays of a model of at most SENT_NGRAMS n-grams."""
-    rows = model.toPandas().sort_values(["lang", "ngram"])
-    return SortedNgrams({lang: (x.ngram.to_numpy(), x.log_p.to_numpy()) for lang, x in rows.groupby("lang")})
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, rows in batch.groupby("lang"):
+                yield pd.DataFrame({"lang": [lang], "ngrams": [rows.ngram.to_numpy().tobytes()], "log_p": [rows.log_p.to_numpy().tobytes()]})
+
+    parts: dict[str, list] = {}
+    for r in model.mapInPandas(packed, "lang string, ngrams binary, log_p binary").toLocalIterator():
+        parts.setdefault(r.lang, []).append((np.frombuffer(r.ngrams, np.int64), np.frombuffer(r.log_p, np.float32)))
+    arrays = {}
+    for lang, own in parts.items():
+        known, log_p = (np.concatenate(x) for x in zip(*own, strict=True))
+        order = np.argsort(known)
+        arrays[lang] = known[order], log_p[order]
+    return SortedNgrams(arrays)
 
 
 def _looked_up(docs: DataFrame, model: SortedNgrams) -> DataFrame:
@@ -225,7 +239,7 @@ def add_surprise(docs: DataFrame) -> DataFrame:
 
     It is null for a text without characters.
     """
-    model = fit(ngram_counts(docs)).checkpoint()
+    model = fit(ngram_counts(docs))
     if model.count() <= SENT_NGRAMS:
         return _looked_up(docs, _sorted_ngrams(model))
     return _joined(docs, model)
