@@ -28,7 +28,7 @@ ORDER = 5
 CHAR_BITS = 12
 CHAR_MASK = (1 << CHAR_BITS) - 1
 #: Characters counted or scored together.
-CHARS_AT_ONCE = 1 << 22
+CHARS_AT_ONCE = 1 << 20
 #: A task passes its counts on when it holds so many n-grams.
 HELD_NGRAMS = 1 << 21
 #: A model of up to so many n-grams (12 bytes each) is sent to every worker. A
@@ -149,7 +149,7 @@ def fit(counts: DataFrame) -> DataFrame:
     lower = lower.select("lang", F.lit(0).cast("long").alias("shorter"), "lower_p", F.col("lower_p").alias("lower_q"))
     for order, level in enumerate(reversed(levels), 1):
         taken = lambda n: F.when(n == 0, 0.0).when(n == 1, F.col("d1")).when(n == 2, F.col("d2")).otherwise(F.col("d3"))
-        rows = level.join(_discounts(level), "lang").select(
+        rows = level.join(F.broadcast(_discounts(level)), "lang").select(  # one row per language
             "lang", "ngram", "n", taken(F.col("n")).alias("off"), taken(F.col("n") - 1).alias("off_without"),
             F.shiftright("ngram", CHAR_BITS).alias("context"),
             F.col("ngram").bitwiseAND((1 << CHAR_BITS * (order - 1)) - 1).alias("shorter"),
@@ -280,7 +280,7 @@ def judge(docs: DataFrame) -> DataFrame:
     scored = scored.checkpoint()
     inside = F.col("log_perplexity").between(F.col("low"), F.col("high"))
     return (
-        scored.join(bands(scored.where(~F.col("base_failed"))), "lang", "left")
+        scored.join(F.broadcast(bands(scored.where(~F.col("base_failed")))), "lang", "left")  # one row per language
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
         .drop("text_hash")
     )
