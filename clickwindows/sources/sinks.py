@@ -16,6 +16,12 @@ from clickwindows.sources.records import KafkaTopic
 TOPIC_PARTITIONS = 3
 
 
+def key_partition(key: Column, value: Column) -> Column:
+    """The partition of a record: records with the same key share one, those
+    without a key are spread by their value."""
+    return F.pmod(F.xxhash64(F.coalesce(key.cast("binary"), value.cast("binary"))), F.lit(TOPIC_PARTITIONS)).cast("int")
+
+
 def as_records(
     df: DataFrame,
     key: Column | str,
@@ -37,9 +43,7 @@ def as_records(
         k.cast("binary").alias("key"),
         v.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        F.pmod(F.xxhash64(F.coalesce(k.cast("binary"), v.cast("binary"))), F.lit(TOPIC_PARTITIONS))
-        .cast("int")
-        .alias("partition"),
+        key_partition(k, v).alias("partition"),
         (F.monotonically_increasing_id() + F.lit(first_offset)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         *(keep or []),

@@ -3,38 +3,40 @@
 Each micro-batch of click records is handled by ``CountJob.process_batch``
 (through ``foreachBatch``):
 
-1. decode the records; bad ones go to the quarantine output;
-2. drop re-deliveries: records at or below the partition's offset
-   high-water mark, and copies inside the batch;
-3. give every click its stream time, starting from the partition's stream
+1. decode the records; bad ones go to the quarantine output, and so do records
+   at or below the partition's offset high-water mark, marked as repeated;
+2. give every click its stream time, starting from the partition's stream
    time after the previous batch, and drop late clicks (the batch form of the
    rule, distributed by offset blocks);
-4. add the accepted clicks to the open-window counts per seller, window and
-   topic partition, and publish the new total of every touched seller window
-   as a count record, with one audit line each;
-5. emit, once, the seller windows that every contributing partition has
-   closed, and forget windows that every partition has closed.
-
-State is a pair of snapshots written per batch id inside the checkpoint:
-the per-partition clock (stream time and offset high-water mark, one row per
-topic partition) and the open-window counts. Every output of batch n is
-written to its ``batch_id=n`` folder with overwrite, and batch n reads only
-the snapshots of the batch before it, so a retried or replayed batch
-recomputes and replaces exactly its own output: no count record is written
-twice and none is lost across a restart. Offsets are checkpointed by Spark
-after the batch function returns.
+3. add the accepted clicks to the counts per seller and window, and publish the
+   new total of every touched seller window as a count record, with one audit
+   line each.
+
+The counts have two tiers. Windows of the last ``recent_ms`` before the newest
+stream time of any partition are in the state. Older totals are the count
+records themselves: when a partition that was behind adds to such a window,
+its total is read back. So the state stays small when a partition falls
+silent, and no total starts again from zero.
+
+State is a pair of snapshots written per batch id inside the checkpoint: the
+window counts, and the clock (stream time and highest offset, one row per
+partition of the click topic, and of the count topic). Every output of batch n is written to its ``batch_id=n`` folder
+with overwrite, and batch n reads only what the batches before it wrote, so a
+retried or replayed batch recomputes and replaces exactly its own output: no
+count record is written twice and none is lost across a restart. Offsets are
+checkpointed by Spark after the batch function returns.
 
 Precondition, as for the rule itself: each topic partition arrives in offset
-order (a Kafka topic does; re-delivered copies are dropped).
+order (a Kafka topic does).
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwindows.functions import json_codec as J
@@ -42,44 +44,45 @@ from clickwindows.operators import lateness as L
 from clickwindows.operators.decode import decode_clicks
 from clickwindows.operators.formatting import audit_line
 from clickwindows.schemas import CLICK_TOPIC, COUNT_TOPIC, NO_GRACE_MS, WINDOW_MS
+from clickwindows.sources.numbering import laid_out, next_offsets, with_offsets
 from clickwindows.sources.records import KafkaTopic, read_records
-from clickwindows.sources.sinks import write_batch
+from clickwindows.sources.sinks import key_partition, write_batch
 from clickwindows.streaming import storage
 
 PART = ["topic", "partition"]
 WINDOW_KEY = ["seller_id", "window_start", "window_end"]
-
-CLOCK = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("stream_time", T.LongType()),
-        T.StructField("high_offset", T.LongType()),
-    ]
-)
-OPEN = T.StructType(
-    [
-        T.StructField("seller_id", T.StringType()),
-        T.StructField("window_start", T.LongType()),
-        T.StructField("window_end", T.LongType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("touched", T.BooleanType()),
-        T.StructField("evicted", T.BooleanType()),
-    ]
+RECENT_MS = 10 * 60 * 1000
+REPEATED = "repeated"
+
+CLOCK = "topic string, partition int, stream_time bigint, high_offset bigint"
+# One row per seller and window. ``open_in`` names the topic partitions that have a
+# counted click in the window and have not closed it; ``partition`` and ``_at``
+# place the window's record in the count topic.
+COUNTS = (
+    "seller_id string, window_start bigint, window_end bigint, count bigint, touched boolean, kept boolean, "
+    "open_in array<string>, partition int, _at bigint"
 )
 
 
+def _name() -> Column:
+    return F.concat_ws("/", "topic", "partition")
+
+
+def _newest(clock: list[Row]) -> int | None:
+    """The newest stream time of any partition."""
+    return max((r.stream_time for r in clock if r.stream_time is not None), default=None)
+
+
 @dataclass(frozen=True)
 class CountJob:
     """One deployment of the count job.
 
     ``checkpoint`` holds Spark's offsets, the run id and the state snapshots;
     ``sink`` holds the outputs (count records, audit lines, final counts,
-    quarantine), partitioned by run id and batch id. A replay uses a new
-    checkpoint and the same sink: its later run id makes its records
-    supersede the earlier run's.
+    quarantine), partitioned by run id and batch id. The count records have
+    the record layout, with offsets that rise in each partition, so other jobs
+    read ``count_topic`` like any topic. A replay uses a new
+    checkpoint and the same sink: its later records supersede the earlier run's.
     """
 
     checkpoint: str
@@ -89,6 +92,7 @@ class CountJob:
     kafka_sink: KafkaTopic | None = None
     topic: str = CLICK_TOPIC
     retain_batches: int = 10
+    recent_ms: int = RECENT_MS
     _written: list = field(default_factory=list, compare=False, repr=False)
 
     # ------------------------------------------------------------ layout
@@ -100,9 +104,14 @@ class CountJob:
     def output(self, name: str, run: int) -> str:
         return f"{self.sink}/{name}/run_id={run}"
 
+    @property
+    def count_topic(self) -> str:
+        """The folder of all published count records, in the record layout."""
+        return f"{self.sink}/counts"
+
     # ------------------------------------------------------------ state
 
-    def _snapshot(self, spark: SparkSession, name: str, schema: T.StructType, before: int) -> DataFrame:
+    def _snapshot(self, spark: SparkSession, name: str, schema: str, before: int) -> DataFrame:
         """The state snapshot of the latest batch before ``before``."""
         folder = f"{self.state}/{name}"
         if storage.exists(spark, f"{folder}/batch_id={before - 1}/_SUCCESS"):
@@ -135,109 +144,121 @@ class CountJob:
             decoded.unpersist()
 
     def _process(self, spark: SparkSession, decoded: DataFrame, batch_id: int, run: int) -> None:
+        # One row per topic partition: bounded, so the driver holds them.
+        before = self._snapshot(spark, "clock", CLOCK, batch_id).collect()
+        clock = spark.createDataFrame([r for r in before if r.topic != COUNT_TOPIC], CLOCK)
+        known = decoded.join(F.broadcast(clock.select(*PART, "high_offset")), PART, "left").withColumn(
+            "error", F.when(F.col("offset") <= F.col("high_offset"), REPEATED).otherwise(F.col("error"))
+        )
         write_batch(
-            decoded.where(F.col("error").isNotNull()).select("topic", "partition", "offset", "record_ms", "error"),
+            known.where(F.col("error").isNotNull()).select(*PART, "offset", "record_ms", "error"),
             self.output("quarantine", run),
             batch_id,
         )
-        clock = self._snapshot(spark, "clock", CLOCK, batch_id)
-        opened = self._snapshot(spark, "open", OPEN, batch_id).where(~F.col("evicted"))
-
-        # The clock has one row per topic partition: a bounded broadcast.
-        fresh = (
-            decoded.where(L.is_candidate())
-            .join(F.broadcast(clock.select(*PART, "high_offset")), PART, "left")
-            .where(F.col("high_offset").isNull() | (F.col("offset") > F.col("high_offset")))
-            .drop("high_offset")
-        )
         marked = L.mark_late(
-            fresh, grace_ms=self.grace_ms, size_ms=self.size_ms, initial=clock.select(*PART, "stream_time")
+            known.drop("high_offset"),
+            grace_ms=self.grace_ms,
+            size_ms=self.size_ms,
+            initial=clock.select(*PART, "stream_time"),
         )
         delta = (
             L.counted(marked)
-            .groupBy(*WINDOW_KEY, *PART)
-            .agg(F.count(F.lit(1)).alias("delta"))
+            .groupBy(*WINDOW_KEY)
+            .agg(F.count(F.lit(1)).alias("delta"), F.collect_set(_name()).alias("came_from"))
+            .persist()
         )
-        batch_clock = fresh.groupBy(*PART).agg(
-            F.max("record_ms").alias("stream_time"), F.max("offset").alias("high_offset")
+        batch_clock = known.groupBy(*PART).agg(
+            F.max(F.when(L.is_candidate(), F.col("record_ms"))).alias("stream_time"), F.max("offset").alias("high_offset")
         )
-        new_clock = (
-            clock.unionByName(batch_clock)
-            .groupBy(*PART)
-            .agg(F.max("stream_time").alias("stream_time"), F.max("high_offset").alias("high_offset"))
+        now = clock.unionByName(batch_clock).groupBy(*PART).agg(
+            F.max("stream_time").alias("stream_time"), F.max("high_offset").alias("high_offset")
+        ).collect()
+        counts = self._counts(spark, delta, _newest(before), now, batch_id, run)
+        published = self._publish(spark, counts, [r for r in before if r.topic == COUNT_TOPIC], batch_id, run)
+        ends = published.groupBy("topic", "partition").agg(F.lit(None).cast("bigint"), F.max("offset")).collect()
+        written = {r.partition for r in ends}
+        kept = [r for r in before if r.topic == COUNT_TOPIC and r.partition not in written]
+        self._save(spark.createDataFrame([*now, *ends, *kept], CLOCK).coalesce(1), "clock", CLOCK, batch_id)
+        delta.unpersist()
+        write_batch(
+            published.select(
+                "seller_id",
+                "window_start",
+                audit_line(F.col("seller_id"), F.col("count"), F.col("window_start"), F.col("window_end")).alias("line"),
+            ),
+            self.output("audit", run),
+            batch_id,
         )
-        write_batch(new_clock, f"{self.state}/clock", batch_id)
-        self._written.append(("clock", batch_id))
-        clock_now = spark.read.schema(CLOCK).parquet(f"{self.state}/clock/batch_id={batch_id}")
+        if self.kafka_sink is not None:
+            published.select("key", "value").write.format("kafka").options(**self.kafka_sink.writer_options()).save()
+        self._retire(spark, batch_id)
+
+    def _save(self, df: DataFrame, name: str, schema: str, batch_id: int) -> DataFrame:
+        """Write a snapshot of the state and read it back."""
+        write_batch(df, f"{self.state}/{name}", batch_id)
+        self._written.append((name, batch_id))
+        return df.sparkSession.read.schema(schema).parquet(f"{self.state}/{name}/batch_id={batch_id}")
 
-        delta = delta.persist()
+    def _counts(
+        self, spark: SparkSession, delta: DataFrame, newest_before: int | None, clock: list[Row], batch_id: int, run: int
+    ) -> DataFrame:
+        """The window counts after the batch: recent windows, windows that some
+        partition has still open, and all that the batch touched."""
+        stored = self._snapshot(spark, "counts", COUNTS, batch_id).where("kept").select(*WINDOW_KEY, "count", "open_in")
+        if newest_before is not None:
+            stored = stored.unionByName(self._returning(spark, delta, stored, newest_before - self.recent_ms, batch_id, run))
+        times = F.from_json(F.lit(json.dumps({f"{r.topic}/{r.partition}": r.stream_time for r in clock})), "map<string, bigint>")
+        closes = F.col("window_end") + F.lit(self.grace_ms)
+        none = F.array().cast("array<string>")
+        contributing = F.array_union(F.coalesce("open_in", none), F.coalesce("came_from", none))
+        newest = _newest(clock)
+        recent = F.lit(True) if newest is None else closes > newest - self.recent_ms
+        key = J.count_key(F.col("seller_id"), F.col("window_start"))
         merged = (
-            opened.drop("touched", "evicted")
-            .unionByName(self._returning(spark, delta, opened, clock, batch_id, run))
-            .join(delta, [*WINDOW_KEY, *PART], "full_outer")
+            stored.join(delta, WINDOW_KEY, "full_outer")
             .select(
                 *WINDOW_KEY,
-                *PART,
                 (F.coalesce("count", F.lit(0)) + F.coalesce("delta", F.lit(0))).alias("count"),
                 F.col("delta").isNotNull().alias("touched"),
+                F.filter(contributing, lambda p: closes > F.element_at(times, p)).alias("open_in"),
+                key_partition(key, key).alias("partition"),
             )
+            .withColumn("kept", recent | (F.size("open_in") > 0))
         )
-        # A window that every partition has passed leaves the state.
-        min_clock = clock_now.agg(F.min("stream_time")).scalar()
-        passed = F.col("window_end") + F.lit(self.grace_ms) <= min_clock
-        flagged = merged.withColumn("evicted", F.coalesce(passed, F.lit(False))).select(*[f.name for f in OPEN.fields])
-        write_batch(flagged, f"{self.state}/open", batch_id)
-        delta.unpersist()
-        self._written.append(("open", batch_id))
-        state_now = spark.read.schema(OPEN).parquet(f"{self.state}/open/batch_id={batch_id}")
-
-        totals = state_now.groupBy(*WINDOW_KEY).agg(
-            F.sum("count").cast("bigint").alias("count"),
-            F.max(F.col("touched").cast("int")).alias("_touched"),
-        )
-        updates = totals.where(F.col("_touched") == 1).select(*WINDOW_KEY, "count")
-        published = updates.select(
+        return self._save(laid_out(merged, "touched", "partition", "window_start", "seller_id"), "counts", COUNTS, batch_id)
+
+    def _publish(self, spark: SparkSession, counts: DataFrame, ends: list[Row], batch_id: int, run: int) -> DataFrame:
+        """Write the count records of the windows that the batch touched, after
+        the ``ends`` of the count topic's partitions."""
+        first = spark.createDataFrame([(r.partition, r.high_offset + 1) for r in ends], "partition int, next_offset bigint")
+        if not ends and storage.exists(spark, self.count_topic):  # the records of a new run follow those of earlier ones
+            first = next_offsets(spark.read.parquet(self.count_topic).where(F.col("run_id") != run))
+        columns = F.col("seller_id"), F.col("count"), F.col("window_start"), F.col("window_end")
+        records = with_offsets(counts.where("touched"), first).select(
+            J.count_key(columns[0], columns[2]).cast("binary").alias("key"),
+            J.count_json(*columns).cast("binary").alias("value"),
+            F.lit(COUNT_TOPIC).alias("topic"),
+            "partition",
+            "offset",
+            F.current_timestamp().alias("timestamp"),
             *WINDOW_KEY,
             "count",
-            J.count_key(F.col("seller_id"), F.col("window_start")).alias("key"),
-            J.count_json(F.col("seller_id"), F.col("count"), F.col("window_start"), F.col("window_end")).alias(
-                "value"
-            ),
-            F.lit(COUNT_TOPIC).alias("topic"),
         )
-        write_batch(published, self.output("counts", run), batch_id)
-        stored = spark.read.parquet(f"{self.output('counts', run)}/batch_id={batch_id}")
-        write_batch(
-            stored.select(
-                "seller_id",
-                "window_start",
-                audit_line(F.col("seller_id"), F.col("count"), F.col("window_start"), F.col("window_end")).alias(
-                    "line"
-                ),
-            ),
-            self.output("audit", run),
-            batch_id,
-        )
-        if self.kafka_sink is not None:
-            stored.select("key", "value").write.format("kafka").options(**self.kafka_sink.writer_options()).save()
-        self._retire(spark, batch_id)
+        write_batch(records, self.output("counts", run), batch_id)
+        return spark.read.schema(records.schema).parquet(f"{self.output('counts', run)}/batch_id={batch_id}")
 
     def _returning(
-        self, spark: SparkSession, delta: DataFrame, opened: DataFrame, clock: DataFrame, batch_id: int, run: int
+        self, spark: SparkSession, delta: DataFrame, stored: DataFrame, before: int, batch_id: int, run: int
     ) -> DataFrame:
-        """Stored totals of windows that had left the state and get clicks again.
+        """Totals of windows that had left the state and get clicks again.
 
-        That happens when a partition delivers its first records after the
-        others have moved on. Their totals are read back from the count
-        records of earlier batches, within the hours that return; the rows
-        have no partition.
+        That happens when a partition delivers records after others have moved
+        on. A window can have left only if it had closed by ``before``, which
+        never falls. The totals are read back from the count records of earlier
+        batches, within the time that returns.
         """
-        passed = clock.agg(F.min("stream_time")).first()[0]
-        none = opened.limit(0).drop("touched", "evicted")
-        if passed is None:
-            return none
-        back = delta.where(F.col("window_end") + F.lit(self.grace_ms) <= passed).select(*WINDOW_KEY).distinct()
-        back = back.join(opened.select(*WINDOW_KEY), WINDOW_KEY, "left_anti")
+        none = stored.limit(0)
+        back = delta.where(F.col("window_end") + F.lit(self.grace_ms) <= before).join(stored, WINDOW_KEY, "left_anti")
         first, last = back.agg(F.min("window_start"), F.max("window_start")).first()
         folder = self.output("counts", run)
         if first is None or not storage.exists(spark, folder):
@@ -246,34 +267,21 @@ class CountJob:
             (F.col("batch_id") < batch_id) & F.col("window_start").between(first, last)
         )
         totals = earlier.groupBy(*WINDOW_KEY).agg(F.max("count").alias("count"))
-        return totals.join(back, WINDOW_KEY, "left_semi").select(
-            *WINDOW_KEY,
-            F.lit(None).cast("string").alias("topic"),
-            F.lit(None).cast("int").alias("partition"),
-            "count",
-        )
+        return totals.join(back, WINDOW_KEY, "left_semi").withColumn("open_in", F.lit(None).cast("array<string>"))
 
     def close(self, spark: SparkSession) -> None:
         """At the end of the input, write the final counts: those of windows
-        that every partition with a counted click in them has passed. Each
-        window is written once, however often the job stops and goes on."""
-        ids = storage.batch_ids(spark, f"{self.state}/open")
+        that every partition with a counted click in them has passed.
+
+        A stop is not the end of the input: call this once, after the last run.
+        A second call changes nothing.
+        """
         run = storage.run_id(spark, self.checkpoint)
-        folder = self.output("final", run)
-        written = storage.batch_ids(spark, folder)
-        if not ids or ids[-1] in written:
+        ids = storage.batch_ids(spark, f"{self.state}/counts")
+        if not ids or storage.exists(spark, f"{self.output('final', run)}/_SUCCESS"):
             return
-        clock = self._snapshot(spark, "clock", CLOCK, ids[-1] + 1).select(*PART, "stream_time")
-        still_open = (
-            self.open_state(spark)
-            .join(F.broadcast(clock), PART)
-            .where(F.col("window_end") + F.lit(self.grace_ms) > F.col("stream_time"))
-        )
         counts = self.changelog(spark).where(F.col("run_id") == run).groupBy(*WINDOW_KEY).agg(F.max("count").alias("count"))
-        final = counts.join(still_open, WINDOW_KEY, "left_anti")
-        if written:
-            final = final.join(spark.read.parquet(folder), WINDOW_KEY, "left_anti")
-        write_batch(final, folder, ids[-1])
+        counts.join(self.open_state(spark), WINDOW_KEY, "left_anti").write.mode("overwrite").parquet(self.output("final", run))
 
     # ------------------------------------------------------------ running
 
@@ -301,26 +309,24 @@ class CountJob:
         return writer.start()
 
     def run(self, spark: SparkSession, source: str | KafkaTopic, max_files_per_trigger: int | None = None) -> None:
-        """Process everything available, then stop cleanly."""
-        q = self.start(spark, source, "availableNow", max_files_per_trigger)
-        q.awaitTermination()
-        self.close(spark)
+        """Process everything available, then stop cleanly. A later run goes on from there."""
+        self.start(spark, source, "availableNow", max_files_per_trigger).awaitTermination()
 
     # ------------------------------------------------------------ reading the outputs
 
     def changelog(self, spark: SparkSession) -> DataFrame:
-        """Every published count record, with its run id and batch id."""
-        return _read_outputs(spark, f"{self.sink}/counts")
+        """Every published count record with key and value as text, its run id and batch id."""
+        records = _read_outputs(spark, self.count_topic)
+        return records.withColumns({c: F.col(c).cast("string") for c in ("key", "value")})
 
     def published(self, spark: SparkSession) -> DataFrame:
-        """The count topic as a table: the last record per key (latest run,
-        then latest batch)."""
+        """The count topic as a table: the last record per key."""
         c = self.changelog(spark)
-        last = F.max_by(F.struct(*WINDOW_KEY, "count", "value"), F.struct("run_id", "batch_id"))
+        last = F.max_by(F.struct(*WINDOW_KEY, "count", "value", "partition", "offset"), "offset")
         return c.groupBy("key").agg(last.alias("_s")).select("key", "_s.*")
 
     def final_counts(self, spark: SparkSession) -> DataFrame:
-        return _read_outputs(spark, f"{self.sink}/final")
+        return spark.read.parquet(f"{self.sink}/final")
 
     def audit(self, spark: SparkSession) -> DataFrame:
         return _read_outputs(spark, f"{self.sink}/audit")
@@ -329,11 +335,9 @@ class CountJob:
         return _read_outputs(spark, f"{self.sink}/quarantine")
 
     def open_state(self, spark: SparkSession) -> DataFrame:
-        """The open-window counts after the last batch."""
-        ids = storage.batch_ids(spark, f"{self.state}/open")
-        if not ids:
-            return spark.createDataFrame([], OPEN)
-        return spark.read.schema(OPEN).parquet(f"{self.state}/open/batch_id={ids[-1]}").where(~F.col("evicted"))
+        """The windows that a partition with a counted click in them has not closed, after the last batch."""
+        ids = storage.batch_ids(spark, f"{self.state}/counts")
+        return self._snapshot(spark, "counts", COUNTS, ids[-1] + 1 if ids else 0).where(F.size("open_in") > 0)
 
 
 def _read_outputs(spark: SparkSession, folder: str) -> DataFrame:

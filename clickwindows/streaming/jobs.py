@@ -53,6 +53,7 @@ def final_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     has closed the window."""
     job = new_count_job(spark, "final-counts")
     job.run(spark, table_path(folder, "click_records"))
+    job.close(spark)
     return job.final_counts(spark).select("seller_id", "window_start", "window_end", "count")
 
 

@@ -7,15 +7,18 @@ import datetime as dt
 import json
 import random
 import tempfile
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import model
 import pytest
 from pyspark.sql import functions as F
 
+from clickwindows.operators import count_topic as CT
 from clickwindows.operators import lateness as L
 from clickwindows.operators.decode import decode_clicks, valid_clicks
 from clickwindows.schemas import RECORD
+from clickwindows.sources.records import read_records
 from clickwindows.streaming import jobs as S
 from clickwindows.streaming.count_job import CountJob
 
@@ -71,6 +74,7 @@ def test_exact_rule_across_batches_and_resume(spark):
     log = job.changelog(spark)
     new = log.orderBy(F.desc("batch_id")).limit(log.count() - before).collect()
     assert [(r["key"], r["count"]) for r in new] == [("A@5000", 2)]
+    job.close(spark)
     final = {(r["seller_id"], r["window_start"]): r["count"] for r in job.final_counts(spark).collect()}
     assert final == {("A", 0): 2}
 
@@ -80,8 +84,6 @@ def test_retried_batch_writes_nothing_twice(spark):
     topic.deliver([record(0, i, "A", 1000 + i) for i in range(3)])
     job.run(spark, topic.path)
     seg = f"{topic.path}/segment=0"
-    from clickwindows.sources.records import read_records
-
     job.process_batch(read_records(spark, seg), 0)
     job.process_batch(read_records(spark, seg), 0)
     topic.deliver([record(0, 3 + i, "A", 2000 + i) for i in range(2)])
@@ -129,25 +131,60 @@ def test_any_batching_gives_the_batch_counts(spark, seed):
         by_key[r["key"]] = r["count"]
 
 
-@pytest.mark.parametrize("files", [1, 2, None])
-def test_partitions_that_arrive_one_after_another(spark, files):
+@pytest.mark.parametrize(("files", "recent_ms"), [(1, 0), (None, 600_000)])
+def test_partitions_that_arrive_one_after_another(spark, files, recent_ms):
     rng = random.Random(7)
-    rows = [record(p, o, rng.choice("AB"), o * 900 + rng.choice([0, 50, 400])) for p in range(4) for o in range(40)]
-    topic, job = Topic(spark), new_job()
-    for p in (1, 0, 3, 2):
-        topic.deliver([r for r in rows if r[3] == p])
-    job.run(spark, topic.path, max_files_per_trigger=files)
+    rows = [record(p, o, rng.choice("AB"), o * 900 + rng.choice([0, 50, 400])) for p in range(2) for o in range(40)]
+    topic, job = Topic(spark), replace(new_job(), recent_ms=recent_ms)
+    for p in (1, 0):
+        for part in range(2):  # a partition that is behind takes several batches
+            topic.deliver([r for r in rows if r[3] == p and r[4] // 20 == part])
+        job.run(spark, topic.path, max_files_per_trigger=files)
     marked = L.mark_late(valid_clicks(decode_clicks(spark.createDataFrame(rows, RECORD))))
     exp = {(r["seller_id"], r["window_start"]): r["count"] for r in L.windowed_counts(L.counted(marked)).collect()}
     assert counts(job, spark) == exp
-    seen = {}
-    for r in sorted(job.changelog(spark).collect(), key=lambda r: r["batch_id"]):
+    log, seen = job.changelog(spark).collect(), {}
+    for r in sorted(log, key=lambda r: r["offset"]):
         assert r["count"] > seen.get(r["key"], 0)
         seen[r["key"]] = r["count"]
+    # The stops in between wrote no final counts.
+    job.close(spark)
+    job.close(spark)
     final = job.final_counts(spark).collect()
-    last = max(r[5] for r in rows).timestamp() * 1000
+    ends = [max(r[5] for r in rows if r[3] == p).timestamp() * 1000 for p in range(2)]
     assert len(final) == len({(r["seller_id"], r["window_start"]) for r in final}) > 0
-    assert all(exp[r["seller_id"], r["window_start"]] == r["count"] and r["window_end"] <= last for r in final)
+    assert all(exp[r["seller_id"], r["window_start"]] == r["count"] and r["window_end"] <= max(ends) for r in final)
+    assert {k for k in exp if k[1] + 5000 <= min(ends)} <= {(r["seller_id"], r["window_start"]) for r in final}
+
+
+def test_counts_are_a_topic(spark):
+    topic, job = Topic(spark), new_job()
+    for i in range(2):
+        topic.deliver([record(0, 40 * i + o, f"s{o % 7}", 1000 * i + o) for o in range(40)])
+        job.run(spark, topic.path)
+    S.replay(spark, job, topic.path)
+    records = read_records(spark, job.count_topic, topic="seller-window-counts").collect()
+    assert len(records) == job.changelog(spark).count() == 3 * 7
+    places = defaultdict(list)
+    for r in records:
+        places[r["partition"]].append(r["offset"])
+    assert all(sorted(x) == list(range(len(x))) for x in places.values())
+    assert len({(bytes(r["key"]), r["partition"]) for r in records}) == 7
+    standing = {r["key"]: r["value"] for r in CT.compact(read_records(spark, job.count_topic)).collect()}
+    assert {k: bytes(v).decode() for k, v in standing.items()} == {r["key"]: r["value"] for r in job.published(spark).collect()}
+
+
+def test_a_silent_partition_does_not_hold_the_state(spark):
+    topic, job = Topic(spark), replace(new_job(), recent_ms=20_000)
+    topic.deliver([record(1, 0, "A", 1000)])
+    for i in range(3):
+        topic.deliver([record(0, o, "A", 5000 * o) for o in range(20 * i, 20 * i + 20)])
+    job.run(spark, topic.path, max_files_per_trigger=1)
+    state = spark.read.parquet(f"{job.state}/counts/batch_id=3").where("kept").collect()
+    assert len(state) <= 6 and ("A", 0) in {(r["seller_id"], r["window_start"]) for r in state}
+    topic.deliver([record(1, 1, "A", 1500), record(1, 2, "A", 52_000)])
+    job.run(spark, topic.path)
+    assert counts(job, spark) == {("A", 5000 * o): 1 + (o in (0, 10)) + (o == 0) for o in range(60)}
 
 
 def test_landing_takes_records_in_any_order(spark):
@@ -260,5 +297,5 @@ def test_old_state_snapshots_are_retired(spark):
         topic.deliver([record(0, i, "A", 1000 * i)])
     job.run(spark, topic.path, max_files_per_trigger=1)
     assert counts(job, spark) == {("A", 0): 5}
-    kept = sorted(os.listdir(f"{root}/checkpoint/state/open"))
+    kept = sorted(os.listdir(f"{root}/checkpoint/state/counts"))
     assert kept == ["batch_id=3", "batch_id=4"]
