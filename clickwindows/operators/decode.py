@@ -18,6 +18,9 @@ DataFrames alike.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +37,9 @@ from clickwindows.schemas import (
 from clickwindows.sources.records import distinct_records, spread
 
 
-def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: bool = False) -> DataFrame:
+def decode_clicks(
+    records: DataFrame, on_error: str = "quarantine", keep_keys: bool = False, more_fields: tuple[str, ...] = ()
+) -> DataFrame:
     """Decode click records into typed columns and an ``error`` column.
 
     Returns topic, partition, offset, record_ms, key, seller_id, ad_id,
@@ -43,13 +48,15 @@ def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: b
     ``error`` is set.
 
     Columns of ``records`` beyond the record layout are carried through;
-    ``keep_keys`` adds ``keys``, the value's top-level JSON keys.
+    ``keep_keys`` adds ``keys``, the value's top-level JSON keys. ``more_fields``
+    names further text fields that the payload may have; each becomes a column.
 
     ``on_error="quarantine"`` keeps bad records with their error;
     ``on_error="fail"`` makes the job fail on the first bad record with an
     error naming its partition and offset, before anything is written.
     """
     text = F.col("value").cast("string")
+    fields = (*CLICK_FIELDS, *more_fields)
     extra = [c for c in records.columns if c not in RECORD_COLUMNS]
     # Three stacked projections: parse once, read each field's JSON type and
     # text once, then derive the error and the typed fields from those
@@ -66,7 +73,7 @@ def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: b
         F.col("value").isNull().alias("_null"),
         text.alias("_text"),
         F.is_valid_utf8(text).alias("_utf8"),
-        J.parse_object(text, CLICK_FIELDS).alias("_p"),
+        J.parse_object(text, fields).alias("_p"),
         J.object_keys(text).alias("_keys"),
     )
     p = F.col("_p")
@@ -81,8 +88,8 @@ def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: b
         "_text",
         "_keys",
         (F.col("_utf8") & J.is_object(p)).alias("_object"),
-        *[J.json_type(p[f]).alias(f"_t_{f}") for f in CLICK_FIELDS],
-        *[p[f].cast("string").alias(f"_s_{f}") for f in CLICK_FIELDS],
+        *[J.json_type(p[f]).alias(f"_t_{f}") for f in fields],
+        *[p[f].cast("string").alias(f"_s_{f}") for f in fields],
         p["timestamp"].try_cast("bigint").alias("_n_timestamp"),
     )
 
@@ -110,10 +117,10 @@ def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: b
     error = (
         F.when(F.col("_null"), F.lit(ERR_NULL_VALUE))
         .when(
-            ~F.col("_object") | nested("seller_id") | nested("ad_id") | nested("page_url") | ts.isNull(),
+            ~F.col("_object") | reduce(or_, (nested(f) for f in fields if f != "timestamp")) | ts.isNull(),
             F.lit(ERR_BAD_JSON),
         )
-        .when(~J.only_known_keys(F.col("_keys")), F.lit(ERR_UNKNOWN_FIELD))
+        .when(~J.only_known_keys(F.col("_keys"), fields), F.lit(ERR_UNKNOWN_FIELD))
         .when(F.col("record_ms") < 0, F.lit(ERR_BAD_TIME))
     )
     with_error = typed.withColumn("error", error).withColumn("_ts", ts)
@@ -128,6 +135,7 @@ def decode_clicks(records: DataFrame, on_error: str = "quarantine", keep_keys: b
         F.when(ok, text_of("ad_id")).alias("ad_id"),
         F.when(ok, F.col("_ts")).alias("timestamp"),
         F.when(ok, text_of("page_url")).alias("page_url"),
+        *[F.when(ok, text_of(f)).alias(f) for f in more_fields],
         "error",
         *extra,
         *([F.col("_keys").alias("keys")] if keep_keys else []),

@@ -82,9 +82,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's output so that a retry of the batch replaces it.
 
     Rows land in ``<path>/batch_id=<n>``, which is overwritten as a whole.
     """
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    write_table(df, f"{path.rstrip('/')}/batch_id={batch_id}", partition_by)

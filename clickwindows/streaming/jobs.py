@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickwindows.operators.count_topic import compact
 from clickwindows.operators.decode import decode_clicks, encode_clicks
-from clickwindows.schemas import CLICK_TOPIC, WINDOW_MS
+from clickwindows.schemas import CLICK_TOPIC, COUNT_TOPIC, WINDOW_MS
 from clickwindows.session import new_work_dir
+from clickwindows.sources.numbering import by_time, with_offsets
 from clickwindows.sources.records import KafkaTopic, _stream_glob, read_records, table_path
-from clickwindows.sources.sinks import as_records, next_offset, write_batch
+from clickwindows.sources.sinks import as_records, key_partition, next_offset, write_batch, write_table
 from clickwindows.streaming import storage
 from clickwindows.streaming.count_job import CountJob
 
 PART = ["topic", "partition"]
+LAST_RECORD_MS = 253402300799999  # the end of the year 9999
 
 
 def new_count_job(spark: SparkSession, name: str = "count-job", sink: str | None = None) -> CountJob:
@@ -213,6 +216,46 @@ def publish_clicks_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- outbox to counts
+
+
+def publish_in_time_order(outbox: DataFrame, out: str) -> str:
+    """Publish outbox rows as click records whose times never fall within a partition.
+
+    The record time is the click's own, 0 if it has none. Rows whose time no record
+    can have (before 1970 or after the year 9999) go to ``out``/unpublished. Repeated
+    rows of a click give one record. Returns the folder of the click topic.
+    """
+    spark = outbox.sparkSession
+    rows = outbox.dropDuplicates(["click_id"]).withColumn("record_ms", F.coalesce("timestamp", F.lit(0)))
+    fits = F.col("record_ms").between(0, LAST_RECORD_MS)
+    write_table(rows.where(~fits), f"{out}/unpublished")
+    key, value = F.col("key").cast("binary"), F.col("value").cast("binary")
+    records = encode_clicks(rows.where(fits)).select(
+        "click_id",
+        key.alias("key"),
+        value.alias("value"),
+        F.lit(CLICK_TOPIC).alias("topic"),
+        key_partition(key, value).alias("partition"),
+        F.timestamp_millis("record_ms").alias("timestamp"),
+    )
+    write_table(by_time(records, "timestamp", "click_id"), f"{out}/ordered")
+    write_table(with_offsets(spark.read.parquet(f"{out}/ordered")), f"{out}/clicks")
+    return f"{out}/clicks"
+
+
+def outbox_to_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole flow: publish the outbox to a click topic, count that topic, and
+    read the standing counts back from the count topic."""
+    root = new_work_dir(spark, "outbox-to-counts")
+    topic = publish_in_time_order(spark.read.parquet(table_path(folder, "ad_clicks")), root)
+    job = new_count_job(spark, "outbox-counts")
+    job.run(spark, topic)
+    return compact(read_records(spark, job.count_topic, topic=COUNT_TOPIC)).select(
+        "key", F.col("value").cast("string").alias("value"), "partition", "offset"
+    )
+
+
 # ---------------------------------------------------------------- reading stream state
 
 
