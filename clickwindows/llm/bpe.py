@@ -19,6 +19,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +29,10 @@ from clickwindows.llm.tables import read
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space as the tokenizer defines it (the separators U+001C to U+001F are not in it).
 SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-#: A worker remembers the encodings of the first words it meets, up to so many:
-#: frequent words come early.
-REMEMBERED_WORDS = 400_000
+#: A worker remembers the encodings of the first words it meets, up to so many
+#: bytes: frequent words come early. Each also takes WORD_BYTES for its objects.
+REMEMBERED_BYTES = 1 << 26
+WORD_BYTES = 200
 #: Texts are taken together up to about so many characters.
 CHARS_AT_ONCE = 500_000
 NEVER = np.iinfo(np.int64).max
@@ -77,6 +79,7 @@ class BytePairCodec:
         self.words = regex.compile(pattern)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
+        self.remembered = 0
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""
@@ -105,9 +108,12 @@ class BytePairCodec:
         new = list(set().union(*texts).difference(known))
         known.update(zip(new, self._encode_words(new), strict=True))
         out = [b"".join(map(known.__getitem__, words)) for words in texts]
-        if len(known) > REMEMBERED_WORDS:
+        size = sum(len(w) + len(known[w]) + WORD_BYTES for w in new)
+        if self.remembered + size > REMEMBERED_BYTES:
             for w in new:
                 del known[w]
+        else:
+            self.remembered += size
         return out
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
@@ -202,9 +208,14 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _codec_functions(spark: SparkSession, path: str | None):
+def _definition(spark: SparkSession, path: str | None) -> Broadcast[str]:
     with open(tokenizer_file(path), encoding="utf-8") as f:
-        definition = spark.sparkContext.broadcast(f.read())  # one vocabulary file, a few MB
+        return spark.sparkContext.broadcast(f.read())  # one vocabulary file, a few MB
+
+
+def _codec_functions(spark: SparkSession, path: str | None):
+    definition = _definition(spark, path)
+
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
@@ -234,12 +245,30 @@ def decode_ids(df: DataFrame, ids: str = "token_ids", text: str = "decoded", tok
     return df.withColumn(text, decode(F.col(ids)))
 
 
+def code_and_decode(df: DataFrame, text: str = "text", tokenizer: str | None = None) -> DataFrame:
+    """Adds token_ids and decoded, both as above, from one Python worker a task.
+
+    Existing columns of these names are replaced. The decoded text is the given one if
+    the vocabulary covers all bytes.
+    """
+    definition = _definition(df.sparkSession, tokenizer)
+
+    @F.pandas_udf("struct<token_ids: binary, decoded: string>")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            codec = codec_of(definition.value)
+            ids = codec.encode(t or "" for t in texts)
+            yield pd.DataFrame({"token_ids": ids, "decoded": codec.decode(ids)}, dtype=object)
+
+    coded = df.withColumn("_coded", both(F.col(text)))
+    return coded.withColumns({c: F.col(f"_coded.{c}") for c in ("token_ids", "decoded")}).drop("_coded")
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes and decodes every document; one row each with its token count,
     the digest of its ids and the digest of its decoded text."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    coded = decode_ids(encode_texts(docs))
-    return coded.select(
+    return code_and_decode(docs).select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

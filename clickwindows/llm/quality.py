@@ -25,10 +25,8 @@ from clickwindows.llm.tables import read
 #: dictionary counts as much at the end as at the start.
 BLOCK = 1024
 DICTIONARY_BYTES = 110_000
-#: Training takes at most so many labelled texts of each class and so many
-#: characters of each.
+#: Training takes at most so many labelled texts of each class, each of them whole.
 TEXTS_PER_CLASS = 3000
-CHARS_PER_TEXT = 4000
 
 
 @dataclass(frozen=True)
@@ -119,26 +117,17 @@ def held_out(doc_id: str | Column) -> Column:
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> CompressionModel:
     """Fits a model on a bounded sample of the labelled documents not held out.
 
-    Takes up to TEXTS_PER_CLASS texts of each class, chosen by a hash of the id,
-    and of a longer text CHARS_PER_TEXT characters from a place chosen likewise.
+    Takes the whole texts of up to TEXTS_PER_CLASS documents of each class, chosen by
+    a hash of the id. The ids are chosen first, so only these texts are fetched.
     """
-    marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - CHARS_PER_TEXT, F.lit(1)))
-    rows = (
-        docs.select("doc_id", "text")
-        .where(~held_out("doc_id") & (F.length("text") > 0))
-        .join(marks.where(~held_out("doc_id")), "doc_id")
-        .select(
-            "quality",
-            F.xxhash64("doc_id").alias("place"),
-            F.substring("text", start.cast("int"), F.lit(CHARS_PER_TEXT)).alias("text"),
-        )
-    )
-    sample = [
-        [r.text for r in rows.where(F.col("quality") == q).orderBy("place", "text").limit(TEXTS_PER_CLASS).collect()]
-        for q in (1, 0)
-    ]
-    return fit(*sample)
+    marks = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    known = marks.where(~held_out("doc_id")).join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("place", F.xxhash64("doc_id"))
+    chosen = known.where("quality = 1").orderBy("place", "doc_id").limit(TEXTS_PER_CLASS)
+    chosen = chosen.union(known.where("quality = 0").orderBy("place", "doc_id").limit(TEXTS_PER_CLASS))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "quality", "place")), "doc_id")
+    rows = texts.where(F.length("text") > 0).groupBy("doc_id", "quality", "place").agg(F.min("text").alias("text")).collect()
+    rows.sort(key=lambda r: (r.place, r.text))
+    return fit([r.text for r in rows if r.quality == 1], [r.text for r in rows if r.quality == 0])
 
 
 def add_scores(docs: DataFrame, model: CompressionModel, text: str = "text", score: str = "score") -> DataFrame:

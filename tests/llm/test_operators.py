@@ -53,6 +53,7 @@ def test_tokens_equal_the_tokenizers_library(docs, texts):
     for r in rows:
         assert np.frombuffer(r.token_ids, "<u4").tolist() == tokenizer.encode(r.text or "", add_special_tokens=False).ids
         assert r.decoded == (r.text or "")
+    assert bpe.code_and_decode(docs.union(extra)).select(*docs.columns, "token_ids", "decoded").collect() == rows
 
 
 def test_repeated_passages(docs, texts):
