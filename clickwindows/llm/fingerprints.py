@@ -21,13 +21,15 @@ from clickwindows.llm.tables import read
 
 COMPONENTS = 64
 #: Components worked out together; more make code that the JVM does not compile.
-PART = 16
+PART = 8
 TERM_WORDS = 5
 WEIGHT_BITS = 24
 #: A component is written as so many hexadecimal digits.
 DIGITS = 4
-#: Gamma variates are drawn from a table of 2^TABLE_BITS equally likely values.
+#: Gamma variates come from a table of 2^TABLE_BITS equally likely values. The
+#: ones in the TAIL ranges that decide the winner of a long text are drawn exactly.
 TABLE_BITS = 10
+TAIL = 8
 #: Documents that are put in order together, and the most such groups.
 GROUP_ROWS = 64
 MOST_GROUPS = 8192
@@ -85,16 +87,26 @@ def _draws() -> list[Column]:
     ln c - r (t - b + 1), where t = floor(ln w / r + b); the winner is the pair
     of term and t. The draw fills the upper bits of a number and the winner's
     mark the lower ones, so that the smallest number tells both.
+
+    Large r and small c win. Above a bound x, r is x plus one exponential
+    variate, or plus two with a probability of 1 / (1 + x). For a small c the
+    distribution function p is inverted by its series in the root of 2p.
     """
     size = 1 << TABLE_BITS
     quantiles = gamma_quantiles(size)
+    bound = gamma_quantiles(size // (2 * TAIL))[-1]  # so that r is above it in TAIL of `size` cases
     r_table = _constants(quantiles, "double")
     c_table = _constants(map(math.log, quantiles), "double")
     out = []
     for k in range(PART):
         h = F.xxhash64(F.shiftright("term", WEIGHT_BITS), F.col("part") + k)
-        r = F.get(r_table, h.bitwiseAND(size - 1).cast("int"))
-        c = F.get(c_table, F.shiftright(h, TABLE_BITS).bitwiseAND(size - 1).cast("int"))
+        more = lambda i, k=k: (F.shiftrightunsigned(F.xxhash64("term", F.col("part") + k, F.lit(i)), 11) + 0.5) * 0.5**53
+        at_r, at_c = h.bitwiseAND(size - 1).cast("int"), F.shiftright(h, TABLE_BITS).bitwiseAND(size - 1).cast("int")
+        large = bound - F.ln(F.when(more(1) * (1 + bound) < 1, more(2) * more(3)).otherwise(more(2)))
+        r = F.when(at_r < size - TAIL, F.get(r_table, at_r)).otherwise(large)
+        p2 = more(4) * (2 * TAIL / size)
+        small = F.ln(p2) / 2 + F.ln(1 + F.sqrt(p2) / 3 + p2 * (11 / 72))
+        c = F.when(at_c >= TAIL, F.get(c_table, at_c)).otherwise(small)
         b = F.shiftrightunsigned(h, 2 * TABLE_BITS) * (0.5 ** (64 - 2 * TABLE_BITS))
         t = F.when(F.col("log_weight") == 0, F.lit(0).cast("long")).otherwise(F.floor(F.col("log_weight") / r + b))
         draw = c - r * (t - b + 1)
