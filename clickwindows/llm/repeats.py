@@ -44,6 +44,8 @@ DROPPED_BITS = 20
 KNOWN, INNER = 1 << 14, 1 << 15
 MARK = (1 << 14) - 1
 FACTOR = 0x9E3779B97F4A7C15
+#: Documents without an id are placed from here on, each by 56 bits of its text's hash.
+NO_ID = (1 << 63) - (1 << 56)
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -230,10 +232,14 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
     same one; strings are compared as they stand in the input, may overlap and
     never cross documents. Adds n_bytes, spans (the maximal repeated runs as
     start and end byte) and kept (the other bytes). A null text counts as
-    empty. Null ids come last. Of texts with the same doc_id neither is earlier.
+    empty. Documents without an id come last, in an order of their own by a hash
+    of the text; equal ones among them all keep what no other document has.
+    Texts that share a doc_id count as one document: of equal strings in them,
+    the one that starts further left in its text is earlier. The ids from
+    NO_ID on are taken by documents without one.
     """
     checkpoint_root(docs.sparkSession)
-    key = F.coalesce("doc_id", F.lit((1 << 63) - 1))
+    key = F.coalesce("doc_id", F.lit(NO_ID) + F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 8))
     texts = docs.select(key.alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     # The first pass ends in a table; the others stay in one plan, in which the texts are shuffled once.
     found = [_settle(_units(texts, DIGITS[0], refined=False)).checkpoint()]
@@ -263,7 +269,7 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
     rows = texts if not more else docs.select(key.alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.struct(*more).alias("more"))
     marked = rows.join(repeats, "id", "left").withColumn("found", cut("text", "repeats"))
     own = {c: F.col("more")[c] for c in more if c not in ("n_bytes", "spans", "kept")}
-    own |= {"doc_id": F.nullif("id", F.lit((1 << 63) - 1)), "text": F.col("text")}
+    own |= {"doc_id": F.when(F.col("id") < NO_ID, F.col("id")), "text": F.col("text")}
     return marked.select(*(own[c].alias(c) for c in docs.columns if c in own), "found.n_bytes", "found.spans", "found.kept")
 
 
