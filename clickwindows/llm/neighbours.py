@@ -28,45 +28,69 @@ CANDIDATES = 0.12
 #: Half widths of the windows, for vectors of length 1.
 WINDOWS = tuple(0.35 * 1.15**i for i in range(14))
 BLOCK_ROWS = 4096
-LEAST_BLOCKS = 64
 QUERY_ROWS = 2048
+#: Vectors of a block from which the first window is guessed, and queries counted together.
+GUESSING = 128
+QUERIES_AT_ONCE = 32
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _colliding(parts: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For windows (query, line) from part low to part high, on how many lines each vector collides."""
+    count = np.zeros((len(low), parts.shape[1]), dtype=np.uint8)
+    width = high - low
+    for line, own in enumerate(parts):
+        # Numbers of 8 bits wrap, so one comparison tests both ends.
+        count += ((own - low[:, line, None]) <= width[:, line, None]).view(np.uint8)
+    return count
+
+
 def candidates(vectors: np.ndarray, queries: np.ndarray, k: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query row, vector row) that collide often enough to be compared.
 
     For every query the windows widen until the candidates are at least k and
-    CANDIDATES of all vectors; ties in the last step all count.
+    CANDIDATES of all vectors; ties in the last step all count. Widening starts
+    from the window that is wide enough for GUESSING of the vectors. Windows
+    end at the edges of 256 equal parts of each sorted line.
     """
     lines = np.random.default_rng(seed).standard_normal((vectors.shape[1], LINES))
     places, at = _unit(vectors) @ lines, _unit(queries) @ lines
+    n = len(vectors)
     order = np.argsort(places, axis=0, kind="stable")
-    rank = np.empty_like(order)
-    np.put_along_axis(rank, order, np.arange(len(vectors))[:, None], axis=0)
-    rank = np.ascontiguousarray(rank.T.astype(np.int32))
-    enough = min(len(vectors), max(k, math.ceil(CANDIDATES * len(vectors))))
-    pairs, open_ = [], np.arange(len(queries))
-    for step, half in enumerate(WINDOWS):
-        count = np.zeros((len(open_), len(vectors)), dtype=np.int16)
-        for line in range(LINES):
-            values = places[order[:, line], line]
-            low = np.searchsorted(values, at[open_, line] - half, "left").astype(np.int32)[:, None]
-            high = np.searchsorted(values, at[open_, line] + half, "right").astype(np.int32)[:, None]
-            count += (rank[line] >= low) & (rank[line] < high)
-        last = step == len(WINDOWS) - 1
-        near = count >= COLLIDING * LINES
-        done = (near.sum(axis=1) >= enough) | last
-        if last:  # nothing is far enough for the widest window: the most frequent colliders
-            near |= count >= np.partition(count, len(vectors) - enough, axis=1)[:, [len(vectors) - enough]]
-        q, v = np.nonzero(near[done])
-        pairs.append((open_[done][q], v))
-        open_ = open_[~done]
-        if not len(open_):
-            break
+    parts = np.empty((LINES, n), dtype=np.uint8)
+    np.put_along_axis(parts, order.T, (np.arange(n) * 256 // n).astype(np.uint8)[None], axis=1)
+    values = np.take_along_axis(places, order, axis=0).T
+    low, high = (np.empty((len(WINDOWS), len(queries), LINES), dtype=np.uint8) for _ in range(2))
+    for line in range(LINES):
+        for step, half in enumerate(WINDOWS):
+            first = np.minimum(np.searchsorted(values[line], at[:, line] - half, "left"), n - 1)
+            last = np.searchsorted(values[line], at[:, line] + half, "right") - 1
+            low[step, :, line] = first * 256 // n
+            high[step, :, line] = np.maximum(first, last) * 256 // n
+    enough, often = min(n, max(k, math.ceil(CANDIDATES * n))), COLLIDING * LINES
+    few = np.ascontiguousarray(parts[:, :: max(1, n // GUESSING)])
+    pairs = []
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        rows = np.arange(start, min(start + QUERIES_AT_ONCE, len(queries)))
+        step = np.full(len(rows), len(WINDOWS) - 1)
+        for guess in reversed(range(len(WINDOWS))):
+            wide = (_colliding(few, low[guess, rows], high[guess, rows]) >= often).mean(axis=1) >= CANDIDATES
+            step[wide] = guess
+        while len(rows):
+            count = _colliding(parts, low[step, rows], high[step, rows])
+            near = count >= often
+            last = step == len(WINDOWS) - 1
+            lacking = near.sum(axis=1) < enough
+            if (last & lacking).any():  # the widest window is too narrow: the most frequent colliders
+                least = np.partition(count[last & lacking], n - enough, axis=1)[:, [n - enough]]
+                near[last & lacking] = count[last & lacking] >= least
+            done = last | ~lacking
+            q, v = np.nonzero(near[done])
+            pairs.append((rows[done][q], v))
+            rows, step = rows[~done], step[~done] + 1
     return tuple(np.concatenate(x) for x in zip(*pairs, strict=True))
 
 
@@ -100,8 +124,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables have vec_id and embedding. Vectors that are null, zero or hold
     a null or a value that is not finite take no part; only vectors of equal
-    length are compared. Ties go to the smaller vec_id. Returns query_id, rank
-    (from 1), vec_id and score.
+    length are compared. Ties go to the smaller vec_id. Where several queries have
+    one vec_id, the smallest vector counts. Returns query_id, rank (from 1),
+    vec_id and score.
     """
     usable = (
         (F.size("embedding") > 0)
@@ -109,8 +134,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         & F.exists("embedding", lambda x: x != 0)
     )
     rows, asked = (df.select("vec_id", "embedding").where(usable & F.col("vec_id").isNotNull()) for df in (vectors, queries))
-    asked = asked.dropDuplicates(["vec_id"])
-    blocks = max(LEAST_BLOCKS, -(-rows.count() // BLOCK_ROWS))
+    asked = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    blocks = max(1, -(-rows.count() // BLOCK_ROWS))
     groups = max(1, -(-asked.count() // QUERY_ROWS))
     spread = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
