@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -56,9 +57,10 @@ def test_tokens_equal_the_tokenizers_library(docs, texts):
     assert bpe.code_and_decode(docs.union(extra)).select(*docs.columns, "token_ids", "decoded").collect() == rows
 
 
-def test_repeated_passages(docs, texts):
-    seen, expected = set(), {}
-    for i, text in enumerate(texts):
+def without_earlier_windows(texts):
+    """Length, bytes removed and bytes kept of each text, window by window."""
+    seen, out = set(), []
+    for text in texts:
         data = (text or "").encode()
         gone = np.zeros(len(data), dtype=bool)
         for at in range(len(data) - repeats.WINDOW + 1):
@@ -66,7 +68,12 @@ def test_repeated_passages(docs, texts):
             if window in seen:
                 gone[at : at + repeats.WINDOW] = True
             seen.add(window)
-        expected[i] = (len(data), int(gone.sum()), bytes(np.frombuffer(data, np.uint8)[~gone]))
+        out.append((len(data), int(gone.sum()), bytes(np.frombuffer(data, np.uint8)[~gone])))
+    return out
+
+
+def test_repeated_passages(docs, texts):
+    expected = dict(enumerate(without_earlier_windows(texts)))
     rows = repeats.mark_repeats(docs).collect()
     assert {r.doc_id: (r.n_bytes, sum(s.end - s.start for s in r.spans), bytes(r.kept)) for r in rows} == expected
     kept = repeats.without_repeats(docs)
@@ -74,6 +81,17 @@ def test_repeated_passages(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i, x in expected.items() if not x[1] or x[2].decode("utf-8", "ignore").strip(" ")}
 
 
+def test_repeats_of_documents_without_an_id(spark):
+    rng = random.Random(4)
+    passage = words(rng, 40)
+    rows = [(None, f"{words(rng, 5 + i % 60)} {passage}") for i in range(1000)] + [(7, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marked = {r.text: (r.doc_id, bytes(r.kept)) for r in repeats.mark_repeats(docs).collect()}
+    order = docs.orderBy(F.col("doc_id").isNull(), F.shiftrightunsigned(F.xxhash64("text"), 8)).collect()
+    expected = without_earlier_windows(r.text for r in order)
+    assert marked == {r.text: (r.doc_id, kept) for r, (_, _, kept) in zip(order, expected, strict=True)}
+
+
 def test_near_duplicate_classes(docs, texts):
     runs = {i: set(similarity.runs(t).tolist()) for i, t in enumerate(texts)}
     parent = {i: i for i in runs}
@@ -164,6 +182,19 @@ def test_fingerprints_tell_similarities_closely(spark):
     assert np.sqrt(np.mean((np.array(found) - 160 / 200) ** 2)) < 0.07
 
 
+def test_weights_count_in_long_texts(spark):
+    """Of two kinds of terms the one that occurs five times wins five times as often, also among 20,000 terms."""
+    kinds = F.explode(F.array(F.lit(1), F.lit(5))).alias("weight")
+    rows = spark.range(400).select("id", kinds).select("*", F.explode(F.sequence(F.lit(1), F.lit(10_000))).alias("i"))
+    term = F.shiftleft(F.xxhash64("id", "weight", "i"), fingerprints.WEIGHT_BITS).alias("term")
+    rows = rows.select("id", "weight", term, F.lit(0).alias("part"), F.ln("weight").alias("log_weight"))
+    least = defaultdict(dict)
+    for r in rows.groupBy("id", "weight").agg(*fingerprints._draws()).collect():
+        least[r.id][r.weight] = np.array(r[2:])
+    share = np.mean([x[5] < x[1] for x in least.values()])
+    assert share == pytest.approx(5 / 6, abs=0.025)
+
+
 def test_quality_learns_what_labels_mark(spark):
     rng = random.Random(5)
     texts = [words(rng, 60) if i % 3 else " ".join(f"{w}!!" for w in words(rng, 60).upper().split()) for i in range(600)]
@@ -200,6 +231,35 @@ def test_main_text():
     assert main_text.extract(None) == main_text.extract("") == main_text.extract("<nav>Home</nav>") == ""
 
 
+SENTENCES = "<p>One, two, three. Four is long enough, I think.</p>"
+ARTICLE = f"<article><h1>Title</h1>{SENTENCES}</article>"
+
+
+@pytest.mark.parametrize(
+    ("page", "lead"),
+    [
+        (f"<div class=has-sidebar>{ARTICLE}<div class=sidebar>No</div></div>", "Title "),
+        (f"<form id=page><div class=nav>No</div>{ARTICLE}</form>", "Title "),
+        (f"<form><div class=site-nav>No</div><div>{SENTENCES}</div></form>", ""),
+        (f"<header>No</header><article><header><h1>Title</h1></header>{SENTENCES}<footer>No</footer></article>", "Title "),
+        (f"<div><h1>Title</h1><p>Lead.</p><div>{SENTENCES}</div></div><div>No</div>", "Title Lead. "),
+        (f"<div id=comments><p>No, no.</p></div><main>{SENTENCES}</main><form><p>No, no, no.</p></form>", ""),
+    ],
+)
+def test_main_text_of_common_page_forms(page, lead):
+    assert main_text.extract(f"<html><body>{page}</body></html>") == f"{lead}One, two, three. Four is long enough, I think."
+
+
+def test_main_text_of_deep_pages():
+    assert main_text.extract("<article>" + "<b>" * 100_000 + "text" + "</i>" * 100_000) == "text"
+
+
+def test_main_text_table(spark):
+    pages = spark.createDataFrame([(1, ARTICLE, "old"), (2, None, "old")], "page_id long, html string, text string")
+    assert [tuple(r) for r in main_text.add_main_text(pages).select("page_id", "text").collect()] == [(1, main_text.extract(ARTICLE)), (2, "")]
+    assert main_text.add_main_text(pages.limit(0)).count() == 0
+
+
 def test_url_rules_and_reputation(spark):
     urls = [None, "no url", "HTTP://A.Example.NET/en/x?y", "http://b.net/", "http://b.net", "http://c.example.com/de/1#a/b", "x://sub.org/fr/"]
     bad, good = (f"http://{h}.example.com/p" for h in ("bad", "good"))
@@ -215,9 +275,9 @@ def test_url_rules_and_reputation(spark):
     assert {got[i][3] for i, u in rows if u == bad} == {"block"} and {got[i][3] for i, u in rows if u == good} == {"allow"}
 
 
-@pytest.mark.parametrize(("n", "blocks"), [(400, neighbours.LEAST_BLOCKS), (2000, 1)])
-def test_nearest_vectors(spark, monkeypatch, n, blocks):
-    monkeypatch.setattr(neighbours, "LEAST_BLOCKS", blocks)
+@pytest.mark.parametrize(("n", "block_rows"), [(400, 50), (2000, neighbours.BLOCK_ROWS)])
+def test_nearest_vectors(spark, monkeypatch, n, block_rows):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(1)
     x = rng.standard_normal((n, 16)).astype(np.float32)
     x[50:60] = x[0]
@@ -234,6 +294,20 @@ def test_nearest_vectors(spark, monkeypatch, n, blocks):
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 0] == [50, 51, 52, 53, 54]
 
 
+def test_pipeline(spark, docs, texts):
+    path = new_work_dir(spark, "pipeline-test")
+    docs.write.parquet(f"{path}/documents.parquet")
+    labels = [(i, int(i % 4 > 0)) for i in range(20)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
+    rows = corpus_pipeline.run(spark, path).collect()
+    assert rows and {r.doc_id for r in rows} <= set(range(len(texts)))
+    good = {r.doc_id for r in corpus_pipeline.good_documents(spark, docs, path).collect()}
+    assert {r.doc_id for r in rows} <= good
+    # Copies and shared passages are gone from what is left, apart from repeats that the mix asks for.
+    distinct = {r.doc_id: r.text for r in rows}
+    assert len(set(distinct.values())) == len(distinct)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
