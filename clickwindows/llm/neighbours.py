@@ -32,6 +32,8 @@ QUERY_ROWS = 2048
 #: Vectors of a block from which the first window is guessed, and queries counted together.
 GUESSING = 128
 QUERIES_AT_ONCE = 32
+#: Pairs whose exact cosines are worked out together.
+PAIRS_AT_ONCE = 1 << 14
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -107,7 +109,11 @@ def _nearest(block: pd.DataFrame, k: int) -> pd.DataFrame:
         other = query_ids[i] != ids[j]
         i, j = i[other], j[other]
         length = np.sqrt((queries * queries).sum(axis=1))[i] * np.sqrt((vectors * vectors).sum(axis=1))[j]
-        score = (queries[i] * vectors[j]).sum(axis=1) / length
+        score = np.empty(len(i))
+        for start in range(0, len(i), PAIRS_AT_ONCE):
+            part = slice(start, start + PAIRS_AT_ONCE)
+            score[part] = (queries[i[part]] * vectors[j[part]]).sum(axis=1)
+        score /= length
         order = np.lexsort((ids[j], -score, i))
         i, j, score = i[order], j[order], score[order]
         first = np.r_[True, i[1:] != i[:-1]] if len(i) else np.zeros(0, dtype=bool)
