@@ -36,6 +36,7 @@ from clickwindows.operators.windows import (
 )
 from clickwindows.schemas import CLICK_TOPIC, COUNT_GROUP, COUNT_TOPIC
 from clickwindows.session import checkpoint_root, new_work_dir
+from clickwindows.sources.kept import hour_of, hour_of_key, read_hours, seller_windows, upsert_standing, write_hours
 from clickwindows.sources.records import distinct_records, read_records, table_path
 from clickwindows.sources.sinks import as_records, next_offset, write_records, write_table
 
@@ -414,6 +415,7 @@ def refresh_count_table(
 ) -> DataFrame:
     """Load the count topic up to a time, then bring the kept table up to date
     from the later records only. Returns the rows that the refresh changed.
+    Keys whose standing value does not decode are written to a quarantine.
 
     The kept state holds the standing record of every key, so a deleted key
     does not return with an older record.
@@ -426,16 +428,27 @@ def refresh_count_table(
     for s in starts:
         later = later | ((F.col("partition") == s["partition"]) & (F.col("offset") >= s["offset"]))
     later = F.coalesce(later, F.lit(False))
-    write_table(CT.standing_records(CT.decode_counts(records.where(~later))), f"{out}/loaded")
-    loaded = spark.read.parquet(f"{out}/loaded")
-    write_table(CT.refresh(loaded, CT.decode_counts(records.where(later))), f"{out}/refreshed")
-    refreshed = spark.read.parquet(f"{out}/refreshed")
-    return CT.table_changes(CT.split_standing(loaded)[0], CT.split_standing(refreshed)[0])
+    kept = f"{out}/standing"
+    load_count_table(records.where(~later), kept)
+    before, after = upsert_standing(kept, CT.decode_counts(records.where(later)))
+    write_table(CT.split_standing(read_hours(spark, kept, after.schema))[1], f"{out}/quarantine")
+    return CT.table_changes(CT.split_standing(before)[0], CT.split_standing(after)[0])
 
 
-def current_seller_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every seller's newest window count, read from the kept count table."""
-    table = materialize_count_table(spark, folder)
+def load_count_table(records: DataFrame, path: str) -> DataFrame:
+    """Writes the standing record of every key of some count records as a new kept table."""
+    standing = CT.standing_records(CT.decode_counts(records)).withColumn("hour", hour_of_key(F.col("key")))
+    write_hours(standing, path)
+    return read_hours(records.sparkSession, path, standing.schema)
+
+
+def current_seller_counts(spark: SparkSession, folder: str, kept: str | None = None) -> DataFrame:
+    """Every seller's newest window count, read from the kept count table.
+
+    `kept` is the folder of such a table; without one it is loaded first.
+    """
+    standing = read_hours(spark, kept) if kept else load_count_table(count_records(spark, folder), new_work_dir(spark, "kept-counts"))
+    table = CT.split_standing(standing)[0]
     return CT.newest_windows(table).select("key", "seller_id", "count", "window_start", "window_end")
 
 
@@ -618,14 +631,19 @@ def seller_window_lookup(
     seller: str = "Quillmora Outlet",
     start_ms: int = 1748851200000,
     end_ms: int = 1748851800000,
+    kept: str | None = None,
 ) -> DataFrame:
-    """One seller's counted windows with start in [start_ms, end_ms).
+    """One seller's counted windows with start in [start_ms, end_ms), from kept counts.
 
-    The seller and range filters are pushed below the count to the counted
-    clicks; the lateness pass still sees every click, since any seller's
-    click can close a window.
+    `kept` is a folder that `keep_window_counts` wrote; without one the clicks
+    are counted and kept first. The lookup itself reads no clicks.
     """
-    counts = drop_late_counts(spark, folder)
-    return counts.where(
-        (F.col("seller_id") == seller) & (F.col("window_start") >= start_ms) & (F.col("window_start") < end_ms)
-    ).select("window_start", "window_end", "count")
+    counts = read_hours(spark, kept) if kept else keep_window_counts(spark, folder, new_work_dir(spark, "window-counts"))
+    return seller_windows(counts, seller, start_ms, end_ms).select("window_start", "window_end", "count")
+
+
+def keep_window_counts(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Counts all clicks by the no-grace rule and keeps the counts for lookups."""
+    counts = drop_late_counts(spark, folder).withColumn("hour", hour_of(F.col("window_start")))
+    write_hours(counts, path)
+    return read_hours(spark, path, counts.schema)
