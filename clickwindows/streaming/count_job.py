@@ -53,13 +53,15 @@ PART = ["topic", "partition"]
 WINDOW_KEY = ["seller_id", "window_start", "window_end"]
 RECENT_MS = 10 * 60 * 1000
 REPEATED = "repeated"
+#: The rows read, and what became of them: the first outcome that applies.
+OUTCOMES = ["rows_read", "repeated", "bad", "no_seller", "late", "counted"]
 
 CLOCK = "topic string, partition int, stream_time bigint, high_offset bigint"
 # One row per seller and window. ``open_in`` names the topic partitions that have a
 # counted click in the window and have not closed it; ``partition`` and ``_at``
 # place the window's record in the count topic.
 COUNTS = (
-    "seller_id string, window_start bigint, window_end bigint, count bigint, touched boolean, kept boolean, "
+    "seller_id string, window_start bigint, window_end bigint, count bigint, old_count bigint, touched boolean, kept boolean, "
     "open_in array<string>, partition int, _at bigint"
 )
 
@@ -73,13 +75,43 @@ def _newest(clock: list[Row]) -> int | None:
     return max((r.stream_time for r in clock if r.stream_time is not None), default=None)
 
 
+REPORT = "topic string, partition int, " + ", ".join(f"{c} bigint" for c in OUTCOMES)
+
+
+def _rows_read(known: DataFrame) -> DataFrame:
+    """One row per topic partition: rows and records by kind, newest candidate time, highest offset.
+
+    Rows of one record are first put together, which spreads evenly.
+    """
+    records = known.groupBy(*PART, "offset").agg(
+        F.count("*").alias("rows"),
+        F.max("error").alias("error"),
+        F.max(L.is_candidate()).alias("candidate"),
+        F.max(F.when(L.is_candidate(), F.col("record_ms"))).alias("record_ms"),
+    )
+    new = F.col("error").isNull()
+    return records.groupBy(*PART).agg(
+        F.max("record_ms").alias("stream_time"),
+        F.max("offset").alias("high_offset"),
+        F.sum("rows").alias("rows_read"),
+        F.count_if(F.col("error") != REPEATED).alias("bad"),
+        F.count_if(new & ~F.col("candidate")).alias("no_seller"),
+        F.count_if(F.col("candidate")).alias("candidates"),
+    )
+
+
+def _outcomes(read: Row, counted: int) -> tuple:
+    repeated = read.rows_read - read.bad - read.no_seller - read.candidates
+    return (read.topic, read.partition, read.rows_read, repeated, read.bad, read.no_seller, read.candidates - counted, counted)
+
+
 @dataclass(frozen=True)
 class CountJob:
     """One deployment of the count job.
 
     ``checkpoint`` holds Spark's offsets, the run id and the state snapshots;
     ``sink`` holds the outputs (count records, audit lines, final counts,
-    quarantine), partitioned by run id and batch id. The count records have
+    quarantine, a report of the rows read), partitioned by run id and batch id. The count records have
     the record layout, with offsets that rise in each partition, so other jobs
     read ``count_topic`` like any topic. A replay uses a new
     checkpoint and the same sink: its later records supersede the earlier run's.
@@ -161,16 +193,10 @@ class CountJob:
             size_ms=self.size_ms,
             initial=clock.select(*PART, "stream_time"),
         )
-        delta = (
-            L.counted(marked)
-            .groupBy(*WINDOW_KEY)
-            .agg(F.count(F.lit(1)).alias("delta"), F.collect_set(_name()).alias("came_from"))
-            .persist()
-        )
-        batch_clock = known.groupBy(*PART).agg(
-            F.max(F.when(L.is_candidate(), F.col("record_ms"))).alias("stream_time"), F.max("offset").alias("high_offset")
-        )
-        now = clock.unionByName(batch_clock).groupBy(*PART).agg(
+        pieces = L.counted(marked).groupBy(*WINDOW_KEY, *PART).agg(F.count(F.lit(1)).alias("delta")).persist()
+        delta = pieces.groupBy(*WINDOW_KEY).agg(F.sum("delta").alias("delta"), F.collect_set(_name()).alias("came_from")).persist()
+        read = _rows_read(known).collect()
+        now = clock.unionByName(spark.createDataFrame([(r.topic, r.partition, r.stream_time, r.high_offset) for r in read], CLOCK)).groupBy(*PART).agg(
             F.max("stream_time").alias("stream_time"), F.max("high_offset").alias("high_offset")
         ).collect()
         counts = self._counts(spark, delta, _newest(before), now, batch_id, run)
@@ -179,7 +205,11 @@ class CountJob:
         written = {r.partition for r in ends}
         kept = [r for r in before if r.topic == COUNT_TOPIC and r.partition not in written]
         self._save(spark.createDataFrame([*now, *ends, *kept], CLOCK).coalesce(1), "clock", CLOCK, batch_id)
+        added = {(r.topic, r.partition): r.counted for r in pieces.groupBy(*PART).agg(F.sum("delta").alias("counted")).collect()}
+        report = [_outcomes(r, added.get((r.topic, r.partition), 0)) for r in read]
+        write_batch(spark.createDataFrame(report, REPORT).coalesce(1), self.output("report", run), batch_id)
         delta.unpersist()
+        pieces.unpersist()
         write_batch(
             published.select(
                 "seller_id",
@@ -219,6 +249,7 @@ class CountJob:
             .select(
                 *WINDOW_KEY,
                 (F.coalesce("count", F.lit(0)) + F.coalesce("delta", F.lit(0))).alias("count"),
+                F.col("count").alias("old_count"),
                 F.col("delta").isNotNull().alias("touched"),
                 F.filter(contributing, lambda p: closes > F.element_at(times, p)).alias("open_in"),
                 key_partition(key, key).alias("partition"),
@@ -243,6 +274,7 @@ class CountJob:
             F.current_timestamp().alias("timestamp"),
             *WINDOW_KEY,
             "count",
+            "old_count",
         )
         write_batch(records, self.output("counts", run), batch_id)
         return spark.read.schema(records.schema).parquet(f"{self.output('counts', run)}/batch_id={batch_id}")
@@ -325,6 +357,28 @@ class CountJob:
         last = F.max_by(F.struct(*WINDOW_KEY, "count", "value", "partition", "offset"), "offset")
         return c.groupBy("key").agg(last.alias("_s")).select("key", "_s.*")
 
+    def last_batch(self, spark: SparkSession) -> int:
+        """The id of the last finished batch, -1 before the first."""
+        return max(storage.batch_ids(spark, f"{self.state}/clock"), default=-1)
+
+    def changes(self, spark: SparkSession, after: int, until: int) -> DataFrame:
+        """The counts that the batches after one and up to another set or raised: the
+        count before them (null if there was none) and after them.
+
+        Taken from the stored totals, whose records carry the total they replace.
+        """
+        batches = (F.col("run_id") == storage.run_id(spark, self.checkpoint)) & (F.col("batch_id") > after) & (F.col("batch_id") <= until)
+        return (
+            _read_outputs(spark, self.count_topic)
+            .where(batches)
+            .groupBy(*WINDOW_KEY)
+            .agg(F.min_by(F.struct("old_count"), "batch_id")["old_count"].alias("old_count"), F.max("count").alias("new_count"))
+        )
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        """What became of the rows read, per batch and topic partition."""
+        return _read_outputs(spark, f"{self.sink}/report")
+
     def final_counts(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.sink}/final")
 

@@ -14,17 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwindows.operators.count_topic import compact
+from clickwindows.operators import offset_ranges
+from clickwindows.operators.count_topic import compact, decode_counts, split_standing
 from clickwindows.operators.decode import decode_clicks, encode_clicks
 from clickwindows.schemas import CLICK_TOPIC, COUNT_TOPIC, WINDOW_MS
 from clickwindows.session import new_work_dir
+from clickwindows.sources.kept import HOUR_MS, hour_of, read_hours, upsert_standing, write_hours
 from clickwindows.sources.numbering import by_time, with_offsets
 from clickwindows.sources.records import KafkaTopic, _stream_glob, read_records, table_path
 from clickwindows.sources.sinks import as_records, key_partition, next_offset, write_batch, write_table
 from clickwindows.streaming import storage
-from clickwindows.streaming.count_job import CountJob
+from clickwindows.streaming.count_job import OUTCOMES, CountJob
 
 PART = ["topic", "partition"]
+HOURLY = "seller_id string, clicks bigint, windows bigint, hour bigint"
 LAST_RECORD_MS = 253402300799999  # the end of the year 9999
 
 
@@ -51,6 +54,13 @@ def strict_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return job.published(spark).select("seller_id", "window_start", "window_end", "count")
 
 
+def count_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every row that the count job read, per topic partition."""
+    job = new_count_job(spark, "count-report")
+    job.run(spark, table_path(folder, "click_records"))
+    return job.report(spark).groupBy("partition").agg(*[F.sum(c).alias(c) for c in OUTCOMES])
+
+
 def final_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Seller window counts emitted once, when every contributing partition
     has closed the window."""
@@ -131,25 +141,30 @@ def watermark_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- record landing
 
 
+def landed_ranges(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The offset ranges that a landed table holds, after all batches or those before one."""
+    folder = f"{root}/ranges"
+    ids = [i for i in storage.batch_ids(spark, folder) if before is None or i < before]
+    if not ids:
+        return spark.createDataFrame([], offset_ranges.RANGES)
+    return spark.read.schema(offset_ranges.RANGES).parquet(f"{folder}/batch_id={ids[-1]}")
+
+
 def land_batch(records: DataFrame, batch_id: int, root: str) -> None:
     """Append one micro-batch of records to the landed table, without copies
     inside the batch and records that an earlier batch landed.
 
     Records are told apart by topic, partition and offset, in whatever order
-    they arrive. Of the landed table only the offsets that the batch spans are
-    read. Running a batch again replaces its own output.
+    they arrive, so one that fills a gap lands. The landed table itself is not
+    read, only its offset ranges. Running a batch again replaces its own output.
     """
     spark = records.sparkSession
-    fresh = records.dropDuplicates([*PART, "offset"]).select(
-        *PART, "offset", "key", "value", F.unix_millis("timestamp").alias("record_ms")
-    )
-    if any(i < batch_id for i in storage.batch_ids(spark, f"{root}/landed")):
-        low, high = records.agg(F.min("offset"), F.max("offset")).first()
-        landed = spark.read.parquet(f"{root}/landed").where(
-            (F.col("batch_id") < batch_id) & F.col("offset").between(low, high)
-        )
-        fresh = fresh.join(landed.select(*PART, "offset"), [*PART, "offset"], "left_anti")
-    write_batch(fresh, f"{root}/landed", batch_id)
+    ranges = landed_ranges(spark, root, batch_id)
+    rows = records.select(*PART, "offset", "key", "value", F.unix_millis("timestamp").alias("record_ms"))
+    write_batch(offset_ranges.outside(rows, ranges), f"{root}/landed", batch_id)
+    # From what was written, so that both always agree.
+    landed = spark.read.parquet(f"{root}/landed/batch_id={batch_id}")
+    write_batch(offset_ranges.extended(ranges, landed), f"{root}/ranges", batch_id)
 
 
 def start_landing(
@@ -175,6 +190,13 @@ def dedupe_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     return landed_records(spark, root)
 
 
+def click_topic_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the click topic as a stream, then list the offsets missing between its records."""
+    root = new_work_dir(spark, "landing")
+    start_landing(spark, table_path(folder, "click_records"), root).awaitTermination()
+    return offset_ranges.gaps(landed_ranges(spark, root))
+
+
 # ---------------------------------------------------------------- outbox relay
 
 
@@ -256,6 +278,56 @@ def outbox_to_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- hourly totals from the count topic
+
+
+def add_to_hourly_totals(records: DataFrame, root: str) -> None:
+    """Bring the hourly totals of sellers up to date with new count records.
+
+    The standing count of every key is kept by hour. A newer count replaces the
+    key's older one, and the hours touched are added up anew, so records that
+    come twice change nothing.
+    """
+    spark = records.sparkSession
+    kept = f"{root}/standing"
+    decoded = decode_counts(records)
+    if not storage.exists(spark, f"{kept}/_SUCCESS"):
+        write_hours(decoded.limit(0).withColumn("hour", F.lit(0).cast("bigint")), kept)
+    _, after = upsert_standing(kept, decoded)
+    totals = split_standing(after)[0].groupBy("seller_id", hour_of(F.col("window_start")).alias("hour")).agg(
+        F.sum("count").alias("clicks"), F.count("*").alias("windows")
+    )
+    write_hours(totals, f"{root}/totals")
+
+
+def start_hourly_totals(
+    spark: SparkSession, count_topic: str | KafkaTopic, root: str, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Keep each seller's hourly totals from the count topic alone."""
+    records = read_records(spark, count_topic, True, max_files_per_trigger, COUNT_TOPIC)
+    return (
+        records.writeStream.foreachBatch(lambda df, _: add_to_hourly_totals(df, root))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def hourly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The kept totals: clicks and windows of each seller and hour."""
+    totals = read_hours(spark, f"{root}/totals", HOURLY)
+    return totals.select("seller_id", (F.col("hour") * HOUR_MS).alias("hour_start"), "clicks", "windows")
+
+
+def live_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The count job publishes its running counts; a second job adds them up by hour."""
+    job = new_count_job(spark, "live-counts")
+    job.run(spark, table_path(folder, "click_records"))
+    root = new_work_dir(spark, "hourly-totals")
+    start_hourly_totals(spark, job.count_topic, root).awaitTermination()
+    return hourly_totals(spark, root)
+
+
 # ---------------------------------------------------------------- reading stream state
 
 
