@@ -1,20 +1,20 @@
 """Joining near-duplicate texts by the Jaccard similarity of their word runs.
 
 Every distinct text gets a MinHash signature. Texts that agree in one band of
-it meet in a bucket and are compared with the bucket's hubs, a few members
-picked by a hash that differs from band to band; so a group of copies yields a
-few pairs a member. A pair's signatures are compared piece by piece. As soon as
-the posterior probability that the similarity reaches the threshold falls below
-a tolerance, the pair is dropped. The rest is verified on the texts themselves.
-
-Two members can be alike though neither is like a hub. So where a bucket still
-holds several classes, all its pairs across classes are compared, block against
-block, and only the links that join two classes leave the task.
+it meet in a bucket, and all pairs in a bucket are compared, each pair in the
+first band that it shares. A pair's signatures are compared piece by piece. As
+soon as the posterior probability that the similarity reaches the threshold
+falls below a tolerance, the pair is dropped. The rest is verified on the texts
+themselves.
+
+The pairs of small buckets are rows. Large buckets are compared part against
+part, and only the number of each text's links and those links that join two
+classes leave the task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,10 +32,11 @@ THRESHOLD = 0.8
 #: 26 bands of 5 values: a pair at the threshold shares none with a probability of 3 in 100,000.
 BANDS, BAND_VALUES = 26, 5
 VALUES = BANDS * BAND_VALUES
-#: Members of a bucket that all others are compared with.
-HUBS = 4
-#: Word runs in a block of bucket members.
-BLOCK_RUNS = 1 << 20
+#: Buckets of up to so many texts have their pairs as rows.
+SMALL = 8
+#: Word runs, and texts, in a part of a large bucket.
+BLOCK_RUNS, BLOCK_TEXTS = 1 << 20, 1 << 12
+LINKS = "a long, b long, links long"
 #: Signature values compared at a time, and the chance at which a pair is dropped.
 PIECE = 26
 TOLERANCE = 1e-4
@@ -94,113 +95,114 @@ def _may_reach(a: np.ndarray, b: np.ndarray, least: list[int]) -> np.ndarray:
     return out
 
 
-def _members(signatures: DataFrame) -> DataFrame:
-    """The buckets of every text: bucket, node, size."""
+def _band_keys(signatures: Iterable[bytes]) -> np.ndarray:
+    """A hash of every band's number and values, one row a signature."""
+    values = np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, BANDS, BAND_VALUES)
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93), (len(values), 1))
+    for i in range(BAND_VALUES):
+        keys = (keys ^ values[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return keys
+
+
+def _shared_buckets(signatures: DataFrame) -> DataFrame:
+    """The members of buckets with several texts: bucket, band, node, and n and size of the whole bucket."""
 
     def bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            values = np.frombuffer(b"".join(batch.signature), np.uint32).reshape(-1, BANDS, BAND_VALUES)
+            keys = _band_keys(batch.signature).view(np.int64)
             for band in range(BANDS):
-                keys = [xxhash.xxh3_64_intdigest(v.tobytes(), seed=band) - (1 << 63) for v in values[:, band]]
-                yield pd.DataFrame({"bucket": keys, "node": batch.node, "size": batch["size"]})
-
-    return signatures.mapInPandas(bands, "bucket long, node long, size long")
-
-
-def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of texts (a, b) of which one is a hub of a bucket that both are in, and the members of shared buckets."""
-    picked = F.xxhash64("node")  # the same hubs in all buckets of a group, so that its pairs repeat
-    # The hubs are found by repeated minima, which are combined before the shuffle.
-    hubs = members.groupBy("bucket").agg(F.min(F.struct(picked.alias("pick"), "node")).alias("hub"), F.count("*").alias("n"))
-    hubs = hubs.where("n > 1").select("bucket", "hub.pick", "hub.node").checkpoint()
-    shared = members.join(hubs.select("bucket"), "bucket").checkpoint()
-    found = [hubs]
-    for _ in range(HUBS - 1):
-        last = found[-1].select("bucket", F.col("pick").alias("last"))
-        more = shared.join(last, "bucket").where(picked > F.col("last")).groupBy("bucket")
-        found.append(more.agg(F.min(F.struct(picked.alias("pick"), "node")).alias("hub")).select("bucket", "hub.pick", "hub.node").checkpoint())
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more)
-    # Hubs have the smallest picks of a bucket, so this order gives each pair once, also between two hubs.
-    pairs = shared.join(every.select("bucket", F.col("node").alias("hub"), "pick"), "bucket").where(picked > F.col("pick"))
-    return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), shared
-
-
-def _joining(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links between the classes of one block: a, b, similarity.
-
-    Rows that ask are compared with the others. A link joins its two classes,
-    so a pair that is in one class by then needs no comparison.
+                yield pd.DataFrame({"bucket": keys[:, band], "band": band, "node": batch.node, "size": batch["size"]})
+
+    members = signatures.mapInPandas(bands, "bucket long, band int, node long, size long")
+    bucket = Window.partitionBy("bucket")
+    counted = members.withColumns({"n": F.count("*").over(bucket), "size": F.sum("size").over(bucket)})
+    return counted.where("n > 1").checkpoint()
+
+
+def _pairs(shared: DataFrame) -> DataFrame:
+    """All pairs of texts in the small buckets: a, b, and the first band in which they met there."""
+    buckets = shared.where(F.col("n") <= SMALL).groupBy("bucket", "band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    later = lambda i: F.slice("nodes", i + 2, F.lit(SMALL))
+    pairs = F.flatten(F.transform("nodes", lambda a, i: F.transform(later(i), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    return buckets.select("band", F.explode(pairs).alias("pair")).groupBy("pair.a", "pair.b").agg(F.min("band").alias("band"))
+
+
+def _compared(rows: pd.DataFrame, threshold: float, least: list[int], every: bool) -> pd.DataFrame:
+    """Compares the texts of two parts of a bucket, or those of one part with each other.
+
+    A pair counts in the first band that it shares, so in one bucket only. Gives
+    the links of each text as (node, node, links), and as (a, b, 0) those that
+    join texts not joined by then. Without `every`, pairs that are joined by
+    then are not compared.
     """
-    asking, others = rows[rows.asks], rows[~rows.asks]
-    out = []
-    if len(asking) and len(others):
-        sets = [np.frombuffer(x, np.uint64) for x in others.runs]
-        sizes = np.array([len(x) for x in sets])
-        starts = np.cumsum(sizes) - sizes
-        known, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        nodes, outside = others.node.to_numpy(), others.outside.to_numpy()
-        roots, asking_roots = others.root.to_numpy(copy=True), asking.root.to_numpy(copy=True)
-        marked = np.zeros(len(known), dtype=np.uint8)
-        for i, (node, own) in enumerate(zip(asking.node, asking.runs, strict=True)):
-            # Two texts outside the main class both ask; the larger one's question counts.
-            open_ = (roots != asking_roots[i]) & (~outside | (nodes < node))
-            if not open_.any():
-                continue
-            own = np.frombuffer(own, np.uint64)
-            at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-            at = at[known[at] == own]
-            marked[at] = 1
-            both = np.add.reduceat(marked[codes], starts, dtype=np.int64)
-            marked[at] = 0
-            similarity = both / (sizes + len(own) - both)
-            hits = np.flatnonzero(open_ & (similarity >= threshold))
-            for root, first in zip(*np.unique(roots[hits], return_index=True), strict=True):
-                hit = hits[first]
-                out.append((min(node, nodes[hit]), max(node, nodes[hit]), similarity[hit]))
-                roots[roots == root] = asking_roots[i]
-                asking_roots[asking_roots == root] = asking_roots[i]
-    return pd.DataFrame(out, columns=["a", "b", "similarity"])
-
-
-def _between_classes(docs: DataFrame, shared: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
-    """Links that join classes which `found` leaves apart, from all pairs that share a bucket.
-
-    In each bucket the members outside its main class are compared with all
-    members. Both are dealt into blocks, so a large bucket is spread over tasks.
+    band, i, j = (int(rows[c].iat[0]) for c in ("band", "i", "j"))
+    rows = rows.sort_values("part", kind="stable")
+    nodes, asking = rows.node.to_numpy(), int((rows.part == i).sum())
+    keys = _band_keys(rows.signature)[:, :band]
+    values = np.frombuffer(b"".join(rows.signature), np.uint32).reshape(-1, VALUES)
+    sets = [np.frombuffer(x, np.uint64) for x in rows.runs]
+    sizes = np.array([len(x) for x in sets])
+    starts = np.cumsum(sizes) - sizes
+    known, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(known), dtype=np.uint8)
+    roots, links, joins = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64), []
+    for p in range(asking):
+        at = np.arange(p + 1 if i == j else asking, len(rows))
+        if not every:
+            at = at[roots[at] != roots[p]]
+        at = at[~(keys[at] == keys[p]).any(axis=1)]
+        at = at[_may_reach(np.broadcast_to(values[p], (len(at), VALUES)), values[at], least)]
+        if not len(at):
+            continue
+        ends = np.cumsum(sizes[at])
+        begins = ends - sizes[at]
+        own = codes[starts[p] : starts[p] + sizes[p]]
+        marked[own] = 1
+        both = np.add.reduceat(marked[codes[np.arange(ends[-1]) + np.repeat(starts[at] - begins, sizes[at])]], begins, dtype=np.int64)
+        marked[own] = 0
+        hits = at[both / (sizes[at] + sizes[p] - both) >= threshold]
+        links[p] += len(hits)
+        links[hits] += 1
+        for root, first in zip(*np.unique(roots[hits], return_index=True), strict=True):
+            if root != roots[p]:
+                joins.append((nodes[p], nodes[hits[first]], 0))
+                roots[roots == root] = roots[p]
+    linked = links > 0
+    out = pd.DataFrame({"a": nodes[linked], "b": nodes[linked], "links": links[linked]})
+    return pd.concat([out, pd.DataFrame(joins, columns=["a", "b", "links"]).astype("int64")])
+
+
+def _in_large_buckets(docs: DataFrame, signatures: DataFrame, shared: DataFrame, threshold: float, least: list[int], every: bool) -> DataFrame:
+    """The links between the texts of the large buckets, as `_compared` gives them.
+
+    A bucket is dealt into parts, and each two parts meet in a task of their
+    own, so neither the pairs nor a whole bucket are ever held together.
     """
-    rooted = shared.join(components(found.select("a", "b")), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    classes = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
-    main = F.max(F.struct("n", "root", "size")).alias("main")
-    buckets = classes.groupBy("bucket").agg(F.sum("n").alias("n"), F.count("*").alias("classes"), F.sum("size").alias("all"), main)
-    # In a bucket with one member more than hubs, every pair has a hub.
-    buckets = buckets.where((F.col("n") > HUBS + 1) & (F.col("classes") > 1))
-    blocks = lambda size: F.ceil(size / BLOCK_RUNS).cast("int")
-    buckets = buckets.select("bucket", F.col("main.root").alias("main"), blocks(F.col("all")).alias("others"), blocks(F.col("all") - F.col("main.size")).alias("asking"))
-    open_ = rooted.join(buckets, "bucket").withColumn("outside", F.col("root") != F.col("main")).checkpoint()
+    parts = F.ceil(F.greatest(F.col("size") / BLOCK_RUNS, F.col("n") / BLOCK_TEXTS)).cast("int")
+    large = shared.where(F.col("n") > SMALL).select("bucket", "band", "node", parts.alias("parts"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"node": batch.node, "runs": [runs(t).tobytes() for t in batch.text]})
 
-    needed = docs.join(open_.select("node").distinct(), "node").mapInPandas(sets, "node long, runs binary")
-    needed = needed.groupBy("node").agg(F.first("runs").alias("runs"))
-    own = lambda n: F.pmod(F.xxhash64("node", "bucket"), n).cast("int")
-    places = lambda n, place: F.transform(F.sequence(F.lit(0), n - 1), place)
-    answers = places(F.col("asking"), lambda i: F.struct(i.alias("i"), own(F.col("others")).alias("j"), F.lit(False).alias("asks")))
-    asks = places(F.col("others"), lambda j: F.struct(own(F.col("asking")).alias("i"), j.alias("j"), F.lit(True).alias("asks")))
-    dealt = open_.select("bucket", "node", "root", "outside", F.explode(F.when(F.col("outside"), F.concat(answers, asks)).otherwise(answers)).alias("at"))
-    dealt = dealt.select("bucket", "node", "root", "outside", "at.*").join(needed, "node")
-    joining = lambda rows: _joining(rows, threshold)
-    return dealt.groupBy("bucket", "i", "j").applyInPandas(joining, "a long, b long, similarity double").distinct()
+    needed = docs.join(large.select("node").distinct(), "node").mapInPandas(sets, "node long, runs binary")
+    needed = needed.groupBy("node").agg(F.first("runs").alias("runs")).join(signatures.select("node", "signature"), "node")
+    dealt = large.withColumn("part", F.pmod(F.xxhash64("node", "bucket"), "parts").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    )
+    dealt = dealt.select("bucket", "band", "node", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    compared = lambda rows: _compared(rows, threshold, least, every)
+    return dealt.join(needed, "node").groupBy("bucket", "i", "j").applyInPandas(compared, LINKS)
 
 
-def links(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Verified links between distinct texts: a, b (hashes of the texts) and similarity.
+def links(docs: DataFrame, threshold: float = THRESHOLD, every: bool = True) -> DataFrame:
+    """Verified links between distinct texts, in rows of two kinds.
 
-    They join all texts that a chain of similar pairs connects, but are not all
-    similar pairs: those grow with the square of a group's size.
+    Rows (a, b, 0) join all texts that a chain of similar pairs connects. Rows
+    (a, a, links) add up to the number of texts that a is like; so all similar
+    pairs are counted, but not listed, as they grow with the square of a
+    group's size. Without `every`, only the joining rows are complete.
 
     `docs` has node (the text's hash) and text.
     """
@@ -215,15 +217,17 @@ def links(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     signed = docs.mapInPandas(sign, "node long, size long, signature binary").groupBy("node")
     signatures = signed.agg(F.first("size").alias("size"), F.first("signature").alias("signature")).checkpoint()
-    candidates, shared = _candidates(_members(signatures))
+    shared = _shared_buckets(signatures)
 
     def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c]), np.uint32).reshape(-1, VALUES) for c in ("sa", "sb"))
-            yield batch.loc[_may_reach(a, b, least), ["a", "b"]]
+            # A pair that met in a large bucket before is compared there.
+            first = (_band_keys(batch.sa) == _band_keys(batch.sb)).argmax(axis=1) == batch.band.to_numpy()
+            yield batch.loc[first & _may_reach(a, b, least), ["a", "b"]]
 
     side = lambda c: signatures.select(F.col("node").alias(c), F.col("signature").alias(f"s{c}"))
-    likely = candidates.join(side("a"), "a").join(side("b"), "b").mapInPandas(prune, "a long, b long").checkpoint()
+    likely = _pairs(shared).join(side("a"), "a").join(side("b"), "b").mapInPandas(prune, "a long, b long").checkpoint()
 
     needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = docs.join(needed, "node").groupBy("node").agg(F.first("text").alias("text"))
@@ -241,12 +245,13 @@ def links(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                         held += len(known[node])
                 both = len(np.intersect1d(known[a], known[b], assume_unique=True))
                 out.append(both / (len(known[a]) + len(known[b]) - both))
-            found = batch[["a", "b"]].assign(similarity=np.array(out, dtype=float))
-            yield found[found.similarity >= threshold]
+            found = batch.loc[np.array(out, dtype=float) >= threshold, ["a", "b"]]
+            for a, b, n in (("a", "b", 0), ("a", "a", 1), ("b", "b", 1)):
+                yield pd.DataFrame({"a": found[a], "b": found[b], "links": n})
 
     side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"t{c}"))
-    found = likely.join(side("a"), "a").join(side("b"), "b").mapInPandas(verify, "a long, b long, similarity double").checkpoint()
-    return found.union(_between_classes(docs, shared, found, threshold)).checkpoint()
+    found = likely.join(side("a"), "a").join(side("b"), "b").mapInPandas(verify, LINKS)
+    return found.union(_in_large_buckets(docs, signatures, shared, threshold, least, every)).checkpoint()
 
 
 def _nodes(docs: DataFrame, *more) -> DataFrame:
@@ -254,11 +259,11 @@ def _nodes(docs: DataFrame, *more) -> DataFrame:
     return docs.select(F.xxhash64(text).alias("node"), *more)
 
 
-def _classes(docs: DataFrame, threshold: float) -> DataFrame:
-    """For every distinct text: node, root of its class, links, and the smallest doc_id of the class."""
-    found = links(_nodes(docs, F.coalesce("text", F.lit("")).alias("text")), threshold)
+def _classes(docs: DataFrame, threshold: float, every: bool = True) -> DataFrame:
+    """For every distinct text: node, root of its class, links (all with `every`), and the smallest doc_id of the class."""
+    found = links(_nodes(docs, F.coalesce("text", F.lit("")).alias("text")), threshold, every)
     roots = components(found.select("a", "b"))
-    degrees = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    degrees = found.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     texts = _nodes(docs, "doc_id").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     nodes = (
         texts.join(roots, "node", "left")
@@ -274,9 +279,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
 
     Equal texts are in one class, and so are texts joined by a chain of links
     with a similarity of `threshold` or more. class_id is the smallest doc_id
-    of the class; links counts the links found from the document's own text, which
-    in a large class are fewer than the texts like it. A null text counts as empty, and texts without
-    words are alike only if they are equal. Repeated rows stay.
+    of the class; links counts the other texts, copies once, that are like the
+    document's own. A null text counts as empty, and texts without words are
+    alike only if they are equal. Repeated rows stay.
     """
     classes = _classes(docs, threshold).select("node", "class_id", "links")
     return _nodes(docs, "doc_id").join(classes, "node").select("doc_id", "class_id", "links")
@@ -284,7 +289,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
 
 def one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One document of each near-duplicate class, the one with the smallest doc_id, with its own columns only."""
-    classes = _classes(docs, threshold)
+    classes = _classes(docs, threshold, every=False)
     chosen = classes.groupBy("root").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "node")).alias("kept"))
     chosen = chosen.select("kept.node", F.col("kept.first_id").alias("kept_id"))
     rows = _nodes(docs, F.struct(*docs.columns).alias("doc")).join(chosen, "node")

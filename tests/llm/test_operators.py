@@ -127,6 +127,25 @@ def test_copies_that_are_only_like_their_original_are_one_class(spark, monkeypat
     assert {r.class_id for r in similarity.near_duplicate_classes(docs).collect()} == {0}
 
 
+@pytest.mark.parametrize("block_texts", [similarity.BLOCK_TEXTS, 25])
+def test_links_count_every_text_that_is_alike(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(similarity, "BLOCK_TEXTS", block_texts)
+    rng = random.Random(5)
+    texts = []
+    for group, size in enumerate((3, 60)):
+        original = words(rng, 200).split()
+        for i in range(size):
+            copy = list(original)
+            for at in rng.sample(range(4, 196), i % 5):
+                copy[at] = f"edit{group}x{i}x{at}"
+            texts.append(" ".join(copy))
+    runs = {t: set(similarity.runs(t).tolist()) for t in texts}
+    alike = lambda a, b: a != b and len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b])
+    expected = {i: sum(alike(t, other) for other in runs) for i, t in enumerate(texts)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.links for r in similarity.near_duplicate_classes(docs).collect()} == expected
+
+
 def test_mix_reaches_its_targets(spark, docs, folder):
     rows = mixing.taken_words(spark, folder).collect()
     assert len(rows) == docs.count()
