@@ -225,33 +225,36 @@ def _settle(units: DataFrame) -> DataFrame:
     )
 
 
-def mark_repeats(docs: DataFrame) -> DataFrame:
+def mark_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """Finds every byte covered by a WINDOW-byte string that also starts earlier.
 
     Earlier means in a document with a smaller doc_id, or further left in the
     same one; strings are compared as they stand in the input, may overlap and
     never cross documents. Adds n_bytes, spans (the maximal repeated runs as
-    start and end byte) and kept (the other bytes). A null text counts as
-    empty. Documents without an id come last, in an order of their own by a hash
-    of the text; equal ones among them all keep what no other document has.
+    start and end byte) and kept (the other bytes; with `as_text` their text,
+    without characters cut apart). A null text counts as empty. Documents
+    without an id come last, in an order of their own by a hash of the text;
+    equal ones among them all keep what no other document has.
     Texts that share a doc_id count as one document: of equal strings in them,
     the one that starts further left in its text is earlier. The ids from
     NO_ID on are taken by documents without one.
     """
     checkpoint_root(docs.sparkSession)
     key = F.coalesce("doc_id", F.lit(NO_ID) + F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 8))
+    more = [c for c in docs.columns if c not in ("doc_id", "text")]
     texts = docs.select(key.alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    # All columns go through the later passes, so that these and the result share one shuffle of the texts.
+    rows = texts if not more else docs.select(key.alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.struct(*more).alias("more"))
     # The first pass ends in a table; the others stay in one plan, in which the texts are shuffled once.
     found = [_settle(_units(texts, DIGITS[0], refined=False)).checkpoint()]
     for digit in DIGITS[1:]:
         open_ = found[-1].where(F.size("open") > 0).select("id", "open")
-        found.append(_settle(_units(texts.join(open_, "id"), digit, refined=True)))
+        found.append(_settle(_units(rows.join(open_, "id"), digit, refined=True)))
     repeats = found[0].select("id", "repeats")
-    for more in found[1:]:
-        repeats = repeats.union(more.select("id", "repeats"))
+    for later in found[1:]:
+        repeats = repeats.union(later.select("id", "repeats"))
     repeats = repeats.where(F.size("repeats") > 0).groupBy("id").agg(F.flatten(F.collect_list("repeats")).alias("repeats"))
 
-    @F.pandas_udf("n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
     def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
         out = []
         for text, spans in zip(texts, repeats, strict=True):
@@ -262,12 +265,13 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
             np.add.at(edges, ranges[:, 1] + WINDOW, -1)
             gone = np.cumsum(edges[:-1]) > 0
             turns = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8))).reshape(-1, 2)
-            out.append((len(data), [{"start": a, "end": b} for a, b in turns.tolist()], data[~gone].tobytes()))
+            kept = data[~gone].tobytes()
+            out.append((len(data), [{"start": a, "end": b} for a, b in turns.tolist()], kept.decode("utf-8", "ignore") if as_text else kept))
         return pd.DataFrame(out, columns=["n_bytes", "spans", "kept"])
 
-    more = [c for c in docs.columns if c not in ("doc_id", "text")]
-    rows = texts if not more else docs.select(key.alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.struct(*more).alias("more"))
-    marked = rows.join(repeats, "id", "left").withColumn("found", cut("text", "repeats"))
+    # A filter on what a plain function returns would run it again.
+    cut = F.pandas_udf(cut, f"n_bytes long, spans array<struct<start: long, end: long>>, kept {'string' if as_text else 'binary'}")
+    marked = rows.join(repeats, "id", "left").withColumn("found", cut.asNondeterministic()("text", "repeats"))
     own = {c: F.col("more")[c] for c in more if c not in ("n_bytes", "spans", "kept")}
     own |= {"doc_id": F.when(F.col("id") < NO_ID, F.col("id")), "text": F.col("text")}
     return marked.select(*(own[c].alias(c) for c in docs.columns if c in own), "found.n_bytes", "found.spans", "found.kept")
@@ -280,12 +284,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     which nothing but white space is left go as a whole, unless they were empty
     before.
     """
-    readable = F.pandas_udf(lambda kept: kept.map(lambda b: b.decode("utf-8", "ignore")), "string", F.PandasUDFType.SCALAR)
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
     own = F.struct(F.col("text").isNull().alias("no_text"), *(F.col(c).alias(f"_{c}") for c in rest)).alias("own")
-    marked = mark_repeats(docs.select("doc_id", "text", own))
+    marked = mark_repeats(docs.select("doc_id", "text", own), as_text=True)
     whole = F.when(~F.col("own.no_text"), F.col("text"))
-    rows = marked.withColumn("left", F.when(F.size("spans") == 0, whole).otherwise(readable("kept")))
+    rows = marked.withColumn("left", F.when(F.size("spans") == 0, whole).otherwise(F.col("kept")))
     rows = rows.where((F.size("spans") == 0) | (F.trim(F.col("left")) != ""))
     columns = {"doc_id": F.col("doc_id"), "text": F.col("left")} | {c: F.col("own")[f"_{c}"] for c in rest}
     return rows.select(*(columns[c].alias(c) for c in docs.columns))

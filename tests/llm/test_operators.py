@@ -92,6 +92,11 @@ def test_repeats_of_documents_without_an_id(spark):
     assert marked == {r.text: (r.doc_id, kept) for r, (_, _, kept) in zip(order, expected, strict=True)}
 
 
+def test_repeats_are_cut_in_one_python_step(docs):
+    plan = repeats.without_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_near_duplicate_classes(docs, texts):
     runs = {i: set(similarity.runs(t).tolist()) for i, t in enumerate(texts)}
     parent = {i: i for i in runs}
