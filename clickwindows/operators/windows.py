@@ -51,19 +51,34 @@ def hopping_counts(
 ) -> DataFrame:
     """Counts in windows [k*slide, k*slide + size) for every integer k.
 
-    Each row is expanded to the size/slide windows holding it before the
-    map-side partial count, so the expansion never reaches the shuffle.
+    Rows are first counted per slide. A window is then made at the first
+    slide with rows in it, from the few slides that follow, so the size/slide
+    windows that hold a row are never grouped or sorted.
     """
     if size_ms % slide_ms:
         raise ValueError("the window size must be a multiple of the slide")
-    last = floor_to(F.col(time_col), slide_ms)
-    starts = F.sequence(last - F.lit(size_ms - slide_ms), last, F.lit(slide_ms))
-    return (
+    reach = size_ms - slide_ms
+    slides = (
         df.where(F.col(key).isNotNull())
-        .select(key, F.explode(starts).alias("window_start"))
-        .groupBy(key, "window_start")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(key, "window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"), "count")
+        .groupBy(key, floor_to(F.col(time_col), slide_ms).alias("_slide"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    order = Window.partitionBy(key).orderBy("_slide")
+    first = F.greatest(F.col("_slide") - F.lit(reach), F.lag("_slide").over(order) + F.lit(slide_ms))
+    ahead = F.collect_list(F.struct("_slide", "_n")).over(order.rangeBetween(0, reach))
+    windows = F.transform(
+        F.sequence("_first", "_slide", F.lit(slide_ms)),
+        lambda w: F.struct(
+            w.alias("start"),
+            F.aggregate(
+                F.filter("_ahead", lambda s: s["_slide"] <= w + F.lit(reach)), F.lit(0).cast("bigint"), lambda n, s: n + s["_n"]
+            ).alias("count"),
+        ),
+    )
+    return (
+        slides.withColumns({"_first": first, "_ahead": ahead})
+        .select(key, F.explode(windows).alias("_w"))
+        .select(key, F.col("_w.start").alias("window_start"), (F.col("_w.start") + F.lit(size_ms)).alias("window_end"), "_w.count")
     )
 
 

@@ -70,6 +70,15 @@ def test_distinct_ads_exact_and_approx(spark, folder, model_records):
     assert close >= 0.95 * len(exact)
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hopping_windows_are_not_grouped_once_they_are_made(spark, folder):
+    plan = plan_of(B.hopping_window_counts(spark, folder))
+    assert "Aggregate" not in plan[: plan.index("Generate")]
+
+
 def test_hopping_sliding_sessions(spark, folder, model_records):
     clicks = valid(model_records)
     hop = Counter()
