@@ -74,6 +74,11 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_approximate_ads_keep_no_register_table_for_each_minute(spark, folder):
+    plan = plan_of(B.approx_distinct_ads_per_window(spark, folder))
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
 def test_hopping_windows_are_not_grouped_once_they_are_made(spark, folder):
     plan = plan_of(B.hopping_window_counts(spark, folder))
     assert "Aggregate" not in plan[: plan.index("Generate")]
