@@ -169,7 +169,8 @@ class CountJob:
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         run = storage.run_id(spark, self.checkpoint)
-        decoded = decode_clicks(records).persist()
+        # The batch is read several times, but never its ads, pages and keys.
+        decoded = decode_clicks(records).select(*PART, "offset", "record_ms", "seller_id", "error").persist()
         try:
             self._process(spark, decoded, batch_id, run)
         finally:
