@@ -79,30 +79,25 @@ REPORT = "topic string, partition int, " + ", ".join(f"{c} bigint" for c in OUTC
 
 
 def _rows_read(known: DataFrame) -> DataFrame:
-    """One row per topic partition: rows and records by kind, newest candidate time, highest offset.
+    """One row per topic partition: rows, bad records, records without a seller,
+    newest candidate time, highest offset.
 
-    Rows of one record are first put together, which spreads evenly.
+    Only records that are not counted are put together here, which are few.
     """
-    records = known.groupBy(*PART, "offset").agg(
-        F.count("*").alias("rows"),
-        F.max("error").alias("error"),
-        F.max(L.is_candidate()).alias("candidate"),
-        F.max(F.when(L.is_candidate(), F.col("record_ms"))).alias("record_ms"),
-    )
-    new = F.col("error").isNull()
-    return records.groupBy(*PART).agg(
-        F.max("record_ms").alias("stream_time"),
+    rows = known.groupBy(*PART).agg(
+        F.max(F.when(L.is_candidate(), F.col("record_ms"))).alias("stream_time"),
         F.max("offset").alias("high_offset"),
-        F.sum("rows").alias("rows_read"),
-        F.count_if(F.col("error") != REPEATED).alias("bad"),
-        F.count_if(new & ~F.col("candidate")).alias("no_seller"),
-        F.count_if(F.col("candidate")).alias("candidates"),
+        F.count("*").alias("rows_read"),
     )
+    new = known.where(~L.is_candidate() & (F.coalesce("error", F.lit("")) != REPEATED))
+    records = new.groupBy(*PART, "offset").agg(F.max(F.col("error").isNotNull()).alias("failed"))
+    uncounted = records.groupBy(*PART).agg(F.count_if("failed").alias("bad"), F.count_if(~F.col("failed")).alias("no_seller"))
+    return rows.join(uncounted, PART, "left").fillna(0, ["bad", "no_seller"])
 
 
-def _outcomes(read: Row, counted: int) -> tuple:
-    repeated = read.rows_read - read.bad - read.no_seller - read.candidates
-    return (read.topic, read.partition, read.rows_read, repeated, read.bad, read.no_seller, read.candidates - counted, counted)
+def _outcomes(read: Row, late: int, counted: int) -> tuple:
+    repeated = read.rows_read - read.bad - read.no_seller - late - counted
+    return (read.topic, read.partition, read.rows_read, repeated, read.bad, read.no_seller, late, counted)
 
 
 @dataclass(frozen=True)
@@ -194,23 +189,22 @@ class CountJob:
             size_ms=self.size_ms,
             initial=clock.select(*PART, "stream_time"),
         )
-        pieces = L.counted(marked).groupBy(*WINDOW_KEY, *PART).agg(F.count(F.lit(1)).alias("delta")).persist()
-        delta = pieces.groupBy(*WINDOW_KEY).agg(F.sum("delta").alias("delta"), F.collect_set(_name()).alias("came_from")).persist()
+        clicks = marked.groupBy(*WINDOW_KEY, *PART).agg(F.count_if(~F.col("late")).alias("delta"), F.count_if("late").alias("late")).persist()
+        pieces = clicks.where("delta > 0").drop("late")
         read = _rows_read(known).collect()
         now = clock.unionByName(spark.createDataFrame([(r.topic, r.partition, r.stream_time, r.high_offset) for r in read], CLOCK)).groupBy(*PART).agg(
             F.max("stream_time").alias("stream_time"), F.max("high_offset").alias("high_offset")
         ).collect()
-        counts = self._counts(spark, delta, _newest(before), now, batch_id, run)
+        counts = self._counts(spark, pieces, _newest(before), now, batch_id, run)
         published = self._publish(spark, counts, [r for r in before if r.topic == COUNT_TOPIC], batch_id, run)
         ends = published.groupBy("topic", "partition").agg(F.lit(None).cast("bigint"), F.max("offset")).collect()
         written = {r.partition for r in ends}
         kept = [r for r in before if r.topic == COUNT_TOPIC and r.partition not in written]
         self._save(spark.createDataFrame([*now, *ends, *kept], CLOCK).coalesce(1), "clock", CLOCK, batch_id)
-        added = {(r.topic, r.partition): r.counted for r in pieces.groupBy(*PART).agg(F.sum("delta").alias("counted")).collect()}
-        report = [_outcomes(r, added.get((r.topic, r.partition), 0)) for r in read]
+        candidates = {(r.topic, r.partition): (r.late, r.delta) for r in clicks.groupBy(*PART).agg(F.sum("late").alias("late"), F.sum("delta").alias("delta")).collect()}
+        report = [_outcomes(r, *candidates.get((r.topic, r.partition), (0, 0))) for r in read]
         write_batch(spark.createDataFrame(report, REPORT).coalesce(1), self.output("report", run), batch_id)
-        delta.unpersist()
-        pieces.unpersist()
+        clicks.unpersist()
         write_batch(
             published.select(
                 "seller_id",
@@ -231,28 +225,36 @@ class CountJob:
         return df.sparkSession.read.schema(schema).parquet(f"{self.state}/{name}/batch_id={batch_id}")
 
     def _counts(
-        self, spark: SparkSession, delta: DataFrame, newest_before: int | None, clock: list[Row], batch_id: int, run: int
+        self, spark: SparkSession, pieces: DataFrame, newest_before: int | None, clock: list[Row], batch_id: int, run: int
     ) -> DataFrame:
         """The window counts after the batch: recent windows, windows that some
-        partition has still open, and all that the batch touched."""
+        partition has still open, and all that the batch touched.
+
+        Old and new counts are added up as plain numbers. Partition names are
+        gathered only for open windows, which are few."""
         stored = self._snapshot(spark, "counts", COUNTS, batch_id).where("kept").select(*WINDOW_KEY, "count", "open_in")
         if newest_before is not None:
-            stored = stored.unionByName(self._returning(spark, delta, stored, newest_before - self.recent_ms, batch_id, run))
+            stored = stored.unionByName(self._returning(spark, pieces, stored, newest_before - self.recent_ms, batch_id, run))
         times = F.from_json(F.lit(json.dumps({f"{r.topic}/{r.partition}": r.stream_time for r in clock})), "map<string, bigint>")
         closes = F.col("window_end") + F.lit(self.grace_ms)
+        names = stored.select(*WINDOW_KEY, F.explode("open_in").alias("_in")).unionByName(pieces.select(*WINDOW_KEY, _name().alias("_in")))
+        still_open = names.where(closes > F.element_at(times, F.col("_in"))).groupBy(*WINDOW_KEY).agg(F.collect_set("_in").alias("open_in"))
         none = F.array().cast("array<string>")
-        contributing = F.array_union(F.coalesce("open_in", none), F.coalesce("came_from", none))
         newest = _newest(clock)
         recent = F.lit(True) if newest is None else closes > newest - self.recent_ms
         key = J.count_key(F.col("seller_id"), F.col("window_start"))
         merged = (
-            stored.join(delta, WINDOW_KEY, "full_outer")
+            stored.drop("open_in")
+            .unionByName(pieces.select(*WINDOW_KEY, "delta"), allowMissingColumns=True)
+            .groupBy(*WINDOW_KEY)
+            .agg(F.sum("count").alias("old_count"), F.sum("delta").alias("delta"))
+            .join(still_open, WINDOW_KEY, "left")
             .select(
                 *WINDOW_KEY,
-                (F.coalesce("count", F.lit(0)) + F.coalesce("delta", F.lit(0))).alias("count"),
-                F.col("count").alias("old_count"),
+                (F.coalesce("old_count", F.lit(0)) + F.coalesce("delta", F.lit(0))).alias("count"),
+                "old_count",
                 F.col("delta").isNotNull().alias("touched"),
-                F.filter(contributing, lambda p: closes > F.element_at(times, p)).alias("open_in"),
+                F.coalesce("open_in", none).alias("open_in"),
                 key_partition(key, key).alias("partition"),
             )
             .withColumn("kept", recent | (F.size("open_in") > 0))
@@ -281,7 +283,7 @@ class CountJob:
         return spark.read.schema(records.schema).parquet(f"{self.output('counts', run)}/batch_id={batch_id}")
 
     def _returning(
-        self, spark: SparkSession, delta: DataFrame, stored: DataFrame, before: int, batch_id: int, run: int
+        self, spark: SparkSession, pieces: DataFrame, stored: DataFrame, before: int, batch_id: int, run: int
     ) -> DataFrame:
         """Totals of windows that had left the state and get clicks again.
 
@@ -291,7 +293,7 @@ class CountJob:
         batches, within the time that returns.
         """
         none = stored.limit(0)
-        back = delta.where(F.col("window_end") + F.lit(self.grace_ms) <= before).join(stored, WINDOW_KEY, "left_anti")
+        back = pieces.where(F.col("window_end") + F.lit(self.grace_ms) <= before).join(stored, WINDOW_KEY, "left_anti")
         first, last = back.agg(F.min("window_start"), F.max("window_start")).first()
         folder = self.output("counts", run)
         if first is None or not storage.exists(spark, folder):

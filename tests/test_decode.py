@@ -10,6 +10,7 @@ import model
 import pytest
 from pyspark.sql import functions as F
 
+from clickwindows.functions import json_codec as J
 from clickwindows.operators.decode import decode_clicks, encode_clicks, land_clicks
 from clickwindows.schemas import RECORD
 from clickwindows.plans import batch as B
@@ -74,6 +75,24 @@ def test_decoding_rules(spark):
             assert (r["seller_id"], r["ad_id"], r["timestamp"], r["page_url"]) == fields, value
 
 
+def test_plain_clicks_are_not_parsed(spark):
+    # Made-up values: names of fields as text, and texts next to the plain form.
+    plain = [
+        ('{"seller_id":"ad_id","ad_id":"","timestamp":-5,"page_url":"timestamp:1,}é"}', ("ad_id", "", -5, "timestamp:1,}é")),
+        ('{"seller_id":"page_url","ad_id":":","timestamp":0,"page_url":"/p"}', ("page_url", ":", 0, "/p")),
+    ]
+    parsed = [
+        ('{"seller_id":"a\\u0041","ad_id":"b","timestamp":1,"page_url":"/p"}', ("aA", "b", 1, "/p")),
+        ('{"seller_id":"a","ad_id":"b","timestamp":1,"page_url":"/p"} x', ("a", "b", 1, "/p")),
+        ('{"seller_id":"a","ad_id":"b","timestamp":1,"page_url":"/p","seller_id":"c"}', ("c", "b", 1, "/p")),
+    ]
+    values = [v.encode() for v, _ in plain + parsed]
+    rows = decode_clicks(_records(spark, values)).orderBy("offset").collect()
+    assert [(r.seller_id, r.ad_id, r.timestamp, r.page_url) for r in rows] == [f for _, f in plain + parsed]
+    texts = spark.createDataFrame([(v, i < len(plain)) for i, (v, _) in enumerate(plain + parsed)], "v string, plain boolean")
+    assert texts.where(J.is_plain_click(F.col("v")) != F.col("plain")).count() == 0
+
+
 def test_negative_record_time_is_bad(spark):
     df = _records(spark, [b'{"seller_id":"A"}', b'{"seller_id":"A"}'], ms=[-1, 0])
     errors = [r["error"] for r in decode_clicks(df).orderBy("offset").collect()]
